@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators import inventory, promotions, quality, rankings, sales
+from storeledger.operators import (
+    approx, inventory, promotions, quality, rankings, reconciliation, sales,
+)
 from storeledger.sources.tables import read_tables
 
 
@@ -131,3 +133,19 @@ def check_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.length_violations(read_tables(spark, tables_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciliation.revenue_reconciliation(read_tables(spark, tables_dir))
+
+
+def approx_distinct_products_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_products_by_city(read_tables(spark, tables_dir))
+
+
+def approx_category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_category_revenue_share(read_tables(spark, tables_dir))
+
+
+def approx_top_products_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products_by_city(read_tables(spark, tables_dir))

@@ -28,24 +28,17 @@ def load_retail_tables(spark: SparkSession, raw_dir: str, warehouse: str) -> Dat
     """Replace the five stored tables with the raw files, dimensions first.
 
     Rows are kept as they are (dirty rows included, for the validation jobs).
-    Sales are stored as the ``base`` load of the sales table, and the record
-    of judged intake batches is reset, since no batch has been applied to the
-    new contents. Returns (table_name, rows_written).
+    The record of intake loads is emptied, since no intake batch has been
+    applied to the new contents. Returns (table_name, rows_written).
     """
     written = []
     for table in DIMENSIONS + FACTS:
         raw_path = os.path.join(raw_dir, f"{RAW_FILE_NAMES[table]}.parquet")
         df = conform_table(spark.read.parquet(raw_path), table)
         target = os.path.join(warehouse, table)
-        if table == "sales":
-            (df.withColumn("load", F.lit("base")).write.mode("overwrite")
-             .partitionBy("load").parquet(target))
-        else:
-            df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").parquet(target)
         written.append((table, spark.read.parquet(target).count()))
-    (spark.createDataFrame([], "batch_id bigint, lines bigint, accepted boolean, load string")
-     .write.mode("overwrite").partitionBy("load")
-     .parquet(intake_jobs.verdicts_path(warehouse)))
+    intake_jobs.reset_intake_record(spark, warehouse)
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
@@ -270,3 +263,89 @@ def nightly_sales_refresh(spark: SparkSession, intake: DataFrame, warehouse: str
     summary = os.path.join(warehouse, "monthly_sales")
     refresh_monthly_sales(read_stored_tables(spark, warehouse), summary)
     return read_monthly_sales(spark, summary)
+
+
+# Independent statements of the jobs above in DuckDB SQL, over views named
+# after the raw tables. Used to test the Spark plans.
+LOAD_RETAIL_TABLES_SQL = """
+select 'stores' as table_name, count(*) as rows_written from stores
+union all select 'products', count(*) from products
+union all select 'promotions', count(*) from promotions
+union all select 'sales', count(*) from retail_sales
+union all select 'inventory_snapshots', count(*) from inventory_snapshots
+"""
+
+WRITE_CLUSTERED_SALES_SQL = """
+select *, cast(date_trunc('month', sale_dt) as date) as sale_month from retail_sales
+"""
+
+REFRESH_MONTHLY_SALES_SQL = sales.MONTHLY_SALES_SQL
+
+REGISTER_SQL_NAMES_SQL = """
+select * from (values
+  ('stores', 'table'), ('products', 'table'), ('promotions', 'table'), ('sales', 'table'),
+  ('inventory_snapshots', 'table'), ('vw_daily_store_sales', 'view'),
+  ('vw_promo_effectiveness', 'view'), ('vw_low_stock_products', 'view'),
+  ('mv_monthly_sales', 'materialized'), ('get_store_revenue', 'function'),
+  ('get_low_stock_products', 'function')) as t(name, kind)
+"""
+
+DEDUPE_REPLAYED_SALES_SQL = """
+select distinct * from retail_sales
+"""
+
+QUARANTINE_INVALID_SALES_SQL = """
+with s as (select distinct * from retail_sales),
+r as (
+  select sale_id,
+         list_filter([
+           case when sale_dt is null or qty is null or sale_price is null
+                then 'null_required' end,
+           case when qty <= 0 then 'bad_qty' end,
+           case when sale_price < 0 then 'bad_price' end,
+           case when store_id not in (select store_id from stores) then 'unknown_store' end,
+           case when product_id not in (select product_id from products)
+                then 'unknown_product' end,
+           case when promo_id is not null and promo_id not in (select promo_id from promotions)
+                then 'unknown_promo' end], lambda x: x is not null) as rules
+  from s)
+select sale_id, rules from r where len(rules) > 0
+"""
+
+DATA_QUALITY_AUDIT_SQL = f"""
+select distinct * from (
+  {quality.NULL_VIOLATIONS_SQL}
+  union all {quality.KEY_VIOLATIONS_SQL}
+  union all {quality.FOREIGN_KEY_VIOLATIONS_SQL}
+  union all {quality.CHECK_VIOLATIONS_SQL}
+  union all {quality.LENGTH_VIOLATIONS_SQL}
+)
+"""
+
+_PACK_SQL = {
+    "daily_store_sales": sales.DAILY_STORE_SALES_SQL,
+    "promo_effectiveness": promotions.PROMO_EFFECTIVENESS_SQL,
+    "low_stock_products": inventory.LOW_STOCK_PRODUCTS_SQL,
+    "monthly_sales": sales.MONTHLY_SALES_SQL,
+    "store_revenue": sales.STORE_REVENUE_SQL,
+    "low_stock_on_date": inventory.LOW_STOCK_ON_DATE_SQL,
+    "store_category_profit": sales.STORE_CATEGORY_PROFIT_SQL,
+    "low_stock_high_sales": inventory.LOW_STOCK_HIGH_SALES_SQL,
+    "promo_revenue": promotions.PROMO_REVENUE_SQL,
+    "top_products_by_city": rankings.TOP_PRODUCTS_BY_CITY_SQL,
+    "category_revenue_share": sales.CATEGORY_REVENUE_SHARE_SQL,
+    "running_revenue": rankings.RUNNING_REVENUE_SQL,
+    "revenue_delta": rankings.REVENUE_DELTA_SQL,
+    "product_rank_in_category": rankings.PRODUCT_RANK_IN_CATEGORY_SQL,
+    "city_promo_revenue": promotions.CITY_PROMO_REVENUE_SQL,
+    "product_margin": sales.PRODUCT_MARGIN_SQL,
+    "avg_receipt_by_city": sales.AVG_RECEIPT_BY_CITY_SQL,
+}
+
+PUBLISH_REPORT_PACK_SQL = "\nunion all\n".join(
+    f"select '{name}' as report_name, count(*) as rows_written from ({sql})"
+    for name, sql in _PACK_SQL.items())
+
+NIGHTLY_SALES_REFRESH_SQL = sales.MONTHLY_SALES_SQL.replace(
+    "with s as (select distinct * from retail_sales)",
+    f"with s as (select distinct * from ({intake_jobs.SALES_AFTER_APPEND_SQL}))")

@@ -65,3 +65,36 @@ def conform_intake(intake: DataFrame) -> DataFrame:
     return converted.select(
         "batch_id", "line_no", "received_at", *required, "promo_id",
         F.coalesce(ok, F.lit(False)).alias("conform_ok"))
+
+
+# Independent statement of the conversion in DuckDB SQL, over a view named
+# sales_intake. Used to test the Spark plan.
+CONFORM_SALES_INTAKE_SQL = r"""
+with l as (select distinct * from sales_intake),
+t as (
+  select batch_id, line_no, received_at,
+         nullif(trim(sale_dt), '') as d, nullif(trim(store_id), '') as st,
+         nullif(trim(product_id), '') as pr, nullif(trim(qty), '') as q,
+         nullif(trim(sale_price), '') as p, nullif(trim(promo_id), '') as pm
+  from l),
+c as (
+  select batch_id, line_no, received_at,
+         case when regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              then cast(try_strptime(d, '%Y-%m-%d') as date) end as sale_dt,
+         case when regexp_full_match(st, '[+-]?[0-9]+') then try_cast(st as bigint) end
+           as store_id,
+         case when regexp_full_match(pr, '[+-]?[0-9]+') then try_cast(pr as bigint) end
+           as product_id,
+         case when regexp_full_match(q, '[+-]?[0-9]+') then try_cast(q as integer) end as qty,
+         case when regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})')
+              then try_cast(p as decimal(12,2)) end as sale_price,
+         case when regexp_full_match(pm, '[+-]?[0-9]+') then try_cast(pm as bigint) end
+           as promo_id,
+         pm
+  from t)
+select batch_id, line_no, received_at, sale_dt, store_id, product_id, qty, sale_price, promo_id,
+       coalesce(sale_dt is not null and store_id is not null and product_id is not null
+                and qty is not null and sale_price is not null
+                and (pm is null or promo_id is not null), false) as conform_ok
+from c
+"""
