@@ -55,3 +55,13 @@ def assert_same_rows(df, con, sql: str, check_order: bool = False) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+
+
+def assert_same_frames(actual_df, expected_df) -> None:
+    """Two Spark results hold the same rows, as multisets."""
+    assert actual_df.columns == expected_df.columns, (actual_df.columns, expected_df.columns)
+    actual, expected = Counter(spark_rows(actual_df)), Counter(spark_rows(expected_df))
+    missing, extra = expected - actual, actual - expected
+    assert not missing and not extra, (
+        f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
