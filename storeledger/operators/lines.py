@@ -17,8 +17,11 @@ from storeledger.sources.tables import RetailTables
 def sale_lines(tables: RetailTables, columns: list[str], where: Column | None = None) -> DataFrame:
     """Distinct sale lines restricted to ``columns`` (plus sale_id).
 
-    The collapse is keyed by sale_id alone, which spreads evenly over tasks
-    however skewed stores, products or dates are.
+    Rows sharing a sale_id are identical, so removing repeated rows over the
+    projected columns keeps exactly one row per sale_id. The shuffle is keyed
+    by the row, which includes sale_id, so it spreads evenly over tasks
+    however skewed stores, products or dates are, and needs no per-column
+    aggregation buffers.
     """
     cols = ["sale_id"] + [c for c in columns if c != "sale_id"]
     df = tables.sales
@@ -26,7 +29,7 @@ def sale_lines(tables: RetailTables, columns: list[str], where: Column | None =
         df = df.filter(where)
     df = df.select(*cols)
     if not tables.sales_ids_unique:
-        df = df.dropDuplicates(["sale_id"])
+        df = df.distinct()
     return df
 
 

@@ -143,9 +143,9 @@ def category_revenue_share(tables: RetailTables) -> DataFrame:
     per_category = (lines.join(products_of(tables, "category"), "product_id")
                     .groupBy("category").agg(money_sum(line_revenue()).alias("revenue")))
     total = per_category.select(F.sum("revenue").cast("decimal(38,2)")).scalar()
-    return (per_category
+    return (per_category.withColumn("_total", total)
             .select("category", "revenue",
-                    percentage(F.col("revenue"), total).alias("revenue_share_pct"))
+                    percentage("revenue", "_total").alias("revenue_share_pct"))
             .orderBy(F.desc_nulls_first("revenue"), "category"))
 
 

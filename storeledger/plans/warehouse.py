@@ -8,6 +8,7 @@ folder. A job never overwrites a folder its own plan is reading.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,16 +196,29 @@ REPORT_PACK = {
 }
 
 
-def publish_report_pack(spark: SparkSession, tables: RetailTables, out_dir: str) -> DataFrame:
+def publish_report_pack(spark: SparkSession, tables: RetailTables, out_dir: str,
+                        parallel_reports: int = 4) -> DataFrame:
     """Store every report under ``out_dir/<name>``, replacing the previous run.
 
-    Returns (report_name, rows_written), counted from the stored files.
+    Replayed sale_ids are collapsed once into ``out_dir/_distinct_sales``
+    and every report reads that table, so the collapse shuffle runs once
+    instead of once per report. Reports are written by a few concurrent Spark
+    jobs, which keeps the cluster busy while small reports finish. Returns
+    (report_name, rows_written), counted from the stored files.
     """
-    counts = []
-    for name, report in REPORT_PACK.items():
+    if not tables.sales_ids_unique:
+        staged = os.path.join(out_dir, "_distinct_sales")
+        tables.sales.distinct().write.mode("overwrite").parquet(staged)
+        tables = tables.with_sales(spark.read.schema(S.SALES).parquet(staged), ids_unique=True)
+
+    def publish(item):
+        name, report = item
         target = os.path.join(out_dir, name)
         report(tables).write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+        return name, spark.read.parquet(target).count()
+
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        counts = list(pool.map(publish, REPORT_PACK.items()))
     return spark.createDataFrame(counts, "report_name string, rows_written bigint")
 
 
