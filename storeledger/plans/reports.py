@@ -149,3 +149,11 @@ def approx_category_revenue_share(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_top_products_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_products_by_city(read_tables(spark, tables_dir))
+
+
+def sales_without_stock_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sales_without_stock_count(read_tables(spark, tables_dir))
+
+
+def promo_outside_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.promo_outside_dates(read_tables(spark, tables_dir))
