@@ -190,3 +190,16 @@ def test_null_sale_date_forms_its_own_group(spark):
     df = sales.daily_store_sales(m)
     assert df.filter(F.col("sale_dt").isNull()).count() == 1
     assert rows(df, "sale_dt")[-1] == (None,)
+
+
+def test_revenue_totals_agree_on_clean_tables(spark):
+    from storeledger.operators.reconciliation import revenue_reconciliation
+    totals = {r["report_name"]: r["total_revenue"] for r in
+              revenue_reconciliation(model(spark)).collect()}
+    assert set(totals.values()) == {D("159075.00")}
+    m = model(spark)
+    last_running = {}
+    for r in rankings.running_revenue(m).collect():
+        last_running[r["city"]] = r["running_revenue"]
+    per_city = {r["city"]: r["revenue"] for r in sales.avg_receipt_by_city(m).collect()}
+    assert last_running == per_city
