@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,38 @@ def read_stored_tables(spark: SparkSession, warehouse: str) -> RetailTables:
     return RetailTables(**frames)
 
 
+def append_rows(spark: SparkSession, tables: RetailTables, table: str, batch: DataFrame,
+                path: str) -> DataFrame:
+    """Append ``batch`` to the stored ``table`` at ``path`` only if it breaks no rule.
+
+    The batch is cast to the declared schema, then checked for nulls, value
+    checks, text limits and missing parents, and for keys repeated within the
+    batch or already stored (``tables`` holds the stored rows). Returns the
+    batch's violations; when there are any, nothing is written, as a failed
+    bulk insert writes nothing.
+    """
+    rows = conform_table(batch, table).checkpoint(eager=True)
+    pk = S.PRIMARY_KEYS[table]
+    # Stored rows can only clash with the batch through a shared key, so only
+    # those are read into the key checks (semi joins on the batch's keys).
+    stored = tables.table(table)
+    keys = [[pk]] + [list(cols) for t, cols in S.UNIQUE_KEYS.values() if t == table]
+    related = reduce(DataFrame.unionByName,
+                     [stored.join(rows.select(*k).distinct(), k, "left_semi") for k in keys])
+    target = rows.unionByName(related.distinct())
+    checked = RetailTables(**{
+        name: (target if name == table else tables.table(name)) for name in S.SCHEMAS})
+    names = {name: name for name in S.SCHEMAS}
+    found = quality.all_violations(checked, names).filter(F.col("table_name") == table)
+    # Only rows of the batch can fail: stored rows were checked when written.
+    batch_ids = rows.select(F.col(pk).cast("bigint").alias("row_id")).distinct()
+    violations = found.join(batch_ids, "row_id", "left_semi").select(*quality.VIOLATION_COLUMNS)
+    violations = violations.checkpoint(eager=True)
+    if violations.isEmpty():
+        rows.write.mode("append").parquet(path)
+    return violations
+
+
 # --------------------------------------------------------- clustered layout
 
 

@@ -35,23 +35,39 @@ def _qty_revenue_profit():
 
 
 def daily_store_sales(sales: DataFrame, dims: RetailTables) -> Plan:
+    """Totals per (day, store) kept in state by id; store labels join when publishing.
+
+    The store join after the aggregate also drops days of unknown stores, as
+    the inner join before it would.
+    """
     agg = (distinct_lines(sales)
            .join(dims.products.select("product_id", "cost_price"), "product_id")
-           .join(dims.stores.select("store_id", "store_name", "city"), "store_id")
-           .groupBy("sale_dt", "store_id", "store_name", "city")
+           .groupBy("sale_dt", "store_id")
            .agg(*_qty_revenue_profit()))
-    return agg, lambda df: df
+    stores = dims.stores.select("store_id", "store_name", "city")
+
+    def finish(df: DataFrame) -> DataFrame:
+        return (df.join(stores, "store_id")
+                .select("sale_dt", "store_id", "store_name", "city",
+                        "total_qty", "revenue", "gross_profit"))
+    return agg, finish
 
 
 def monthly_sales(sales: DataFrame, dims: RetailTables) -> Plan:
+    """Totals per (month, store, product) kept in state by id; labels join when publishing."""
     agg = (distinct_lines(sales)
-           .join(dims.products.select("product_id", "product_name", "category", "cost_price"),
-                 "product_id")
-           .join(dims.stores.select("store_id", "city"), "store_id")
+           .join(dims.products.select("product_id", "cost_price"), "product_id")
            .withColumn("month_dt", F.trunc("sale_dt", "month"))
-           .groupBy("month_dt", "store_id", "city", "product_id", "product_name", "category")
+           .groupBy("month_dt", "store_id", "product_id")
            .agg(*_qty_revenue_profit()))
-    return agg, lambda df: df
+    stores = dims.stores.select("store_id", "city")
+    products = dims.products.select("product_id", "product_name", "category")
+
+    def finish(df: DataFrame) -> DataFrame:
+        return (df.join(stores, "store_id").join(products, "product_id")
+                .select("month_dt", "store_id", "city", "product_id", "product_name",
+                        "category", "total_qty", "revenue", "gross_profit"))
+    return agg, finish
 
 
 def promo_effectiveness(sales: DataFrame, dims: RetailTables, no_promo: str = NO_PROMO) -> Plan:

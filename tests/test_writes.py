@@ -141,3 +141,27 @@ def test_sql_names_return_the_reports(spark, scratch):
     assert_same_frames(
         spark.sql("select * from get_low_stock_products(10, date'2025-02-07')"),
         inventory.low_stock_on_date(t, 10, dt.date(2025, 2, 7)))
+
+
+def test_append_rows_writes_clean_batch_and_rejects_bad_one(spark, scratch):
+    from pyspark.sql import types as T
+    from storeledger.sources import schemas as S
+    t = small(spark)
+    path = os.path.join(scratch, "stores")
+    t.stores.write.parquet(path)
+    stored = t.with_sales(t.sales)
+    top = t.stores.agg(F.max("store_id")).first()[0]
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in S.STORES.fields])
+    # Made-up stores for the test.
+    good = spark.createDataFrame([(str(top + 1), "Новый", "Город", "Регион", "mall")], text)
+    bad = spark.createDataFrame([(str(top + 2), "Ещё", None, "Регион", "mall"),
+                                 ("1", "Дубль", "Город", "Регион", "x" * 31)], text)
+    assert wh.append_rows(spark, stored, "stores", good, path).count() == 0
+    assert spark.read.parquet(path).count() == t.stores.count() + 1
+    reloaded = stored.__class__(**{**{n: stored.table(n) for n in
+                                      ["products", "promotions", "sales", "inventory_snapshots"]},
+                                   "stores": spark.read.parquet(path)})
+    found = {(r["rule"], r["row_id"]) for r in
+             wh.append_rows(spark, reloaded, "stores", bad, path).collect()}
+    assert found == {("not_null_city", top + 2), ("primary_key", 1), ("max_length_format", 1)}
+    assert spark.read.parquet(path).count() == t.stores.count() + 1
