@@ -203,3 +203,17 @@ def test_revenue_totals_agree_on_clean_tables(spark):
         last_running[r["city"]] = r["running_revenue"]
     per_city = {r["city"]: r["revenue"] for r in sales.avg_receipt_by_city(m).collect()}
     assert last_running == per_city
+
+
+def test_conform_table_casts_text_and_rejects_bad_values(spark):
+    from pyspark.errors import PySparkException
+    from storeledger.sources.tables import conform_table
+    text = "promo_id string, promo_name string, start_dt string, end_dt string, " \
+           "discount_pct string, extra string"
+    ok = spark.createDataFrame([("1", "Winter Sale", "2026-01-10", "2026-01-31", "15", "x")], text)
+    row = conform_table(ok, "promotions").first()
+    assert row == (1, "Winter Sale", d(2026, 1, 10), d(2026, 1, 31), D("15.00"))
+    assert conform_table(ok, "promotions").schema == S.PROMOTIONS
+    bad = spark.createDataFrame([("2", "Bad", "2026-02-30", "2026-03-01", "5", "x")], text)
+    with pytest.raises(PySparkException):
+        conform_table(bad, "promotions").collect()
