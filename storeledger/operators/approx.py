@@ -87,7 +87,8 @@ def approx_top_products_by_city(tables: RetailTables, n: int = 3,
     """Estimated top-n product names by revenue per city, from a sale_id sample.
 
     est_revenue scales the sample's revenue by the sampling rate; ranks are
-    dense over estimates, so near-ties may swap places.
+    taken over the estimates (ties share a rank), so near-ties may swap
+    places against the exact ranking.
     """
     rate = sampling_rate(tables, target_lines)
     lines = sampled_lines(tables, ["store_id", "product_id", "qty", "sale_price"], rate)
