@@ -165,3 +165,17 @@ def test_append_rows_writes_clean_batch_and_rejects_bad_one(spark, scratch):
              wh.append_rows(spark, reloaded, "stores", bad, path).collect()}
     assert found == {("not_null_city", top + 2), ("primary_key", 1), ("max_length_format", 1)}
     assert spark.read.parquet(path).count() == t.stores.count() + 1
+
+
+def test_clustered_files_are_sorted_by_store_product_day(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+    t = small(spark)
+    path = wh.write_clustered_sales(t, scratch).replace("file:", "")
+    files = glob.glob(os.path.join(path, "sale_month=*", "*.parquet"))
+    assert files
+    for f in files:
+        rows = pq.ParquetFile(f).read(columns=["store_id", "product_id", "sale_dt"]).to_pylist()
+        keys = [(r["store_id"], r["product_id"], r["sale_dt"] or dt.date.min) for r in rows]
+        assert keys == sorted(keys), f
