@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from storeledger.operators import inventory, quality, sales
+from storeledger.operators import inventory, promotions, quality, rankings, sales
 from storeledger.plans import intake as intake_jobs
 from storeledger.sources import schemas as S
 from storeledger.sources.tables import read_tables
@@ -49,6 +49,10 @@ def stage(files: list[str], landing: str) -> None:
 @pytest.mark.parametrize("name,sql", [
     ("stream_daily_store_sales", sales.DAILY_STORE_SALES_SQL),
     ("stream_monthly_sales", sales.MONTHLY_SALES_SQL),
+    ("stream_promo_effectiveness", promotions.PROMO_EFFECTIVENESS_SQL),
+    ("stream_running_revenue", rankings.RUNNING_REVENUE_SQL),
+    ("stream_avg_receipt_by_city", sales.AVG_RECEIPT_BY_CITY_SQL),
+    ("stream_top_products_by_city", rankings.TOP_PRODUCTS_BY_CITY_SQL),
     ("stream_oversold_stock", inventory.OVERSOLD_STOCK_SQL),
     ("stream_low_stock_alerts", inventory.LOW_STOCK_PRODUCTS_SQL),
     ("stream_duplicate_sales", quality.DUPLICATE_SALES_SQL),
