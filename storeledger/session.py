@@ -68,3 +68,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "storeledger", job, uuid.uuid4().hex)
+
+
+def sizing_conf(sales_bytes: int, partition_bytes: int = 192 << 20) -> dict[str, str]:
+    """Shuffle sizing for a run over ``sales_bytes`` of stored sale lines.
+
+    The largest shuffle of every exact report carries the projected sale
+    lines (for the replay collapse), so the partition count is set from the
+    fact size to keep each shuffle partition near ``partition_bytes``;
+    adaptive execution then coalesces the later, much smaller shuffles.
+    Pass the result as ``extra_conf`` to ``build_session``.
+    """
+    partitions = max(200, -(-sales_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    }
