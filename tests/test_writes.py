@@ -43,9 +43,9 @@ def test_rejected_batch_leaves_sales_unchanged(spark, scratch):
     rejected = {r["batch_id"] for r in verdicts.filter(~F.col("accepted")).collect()}
     accepted = {r["batch_id"] for r in verdicts.filter("accepted").collect()}
     assert rejected and accepted
-    stored = intake_jobs.read_accepted(spark, scratch)
+    stored = intake_jobs.committed_accepted(spark, scratch)
     assert {r["batch_id"] for r in stored.select("batch_id").distinct().collect()} == accepted
-    quarantined = spark.read.parquet(intake_jobs.quarantine_path(scratch))
+    quarantined = intake_jobs.committed_quarantine(spark, scratch)
     assert {r["batch_id"] for r in quarantined.select("batch_id").distinct().collect()} == rejected
     # New ids are consecutive after the largest stored one.
     top = t.sales.agg(F.max("sale_id")).first()[0]
@@ -179,3 +179,23 @@ def test_clustered_files_are_sorted_by_store_product_day(spark, scratch):
         rows = pq.ParquetFile(f).read(columns=["store_id", "product_id", "sale_dt"]).to_pylist()
         keys = [(r["store_id"], r["product_id"], r["sale_dt"] or dt.date.min) for r in rows]
         assert keys == sorted(keys), f
+
+
+def test_interrupted_append_then_new_intake_applies_batches_once(spark, scratch):
+    t = small(spark)
+    intake = small_intake(spark)
+    done = os.path.join(scratch, "done")
+    intake_jobs.store_base_sales(t.sales, done)
+    intake_jobs.append_sales_batches(spark, t, intake, done)
+    # A run stopped before its verdicts, over fewer batches than arrive later:
+    # its accepted lines are on disk under a key the next run will not reuse.
+    stopped = os.path.join(scratch, "stopped")
+    intake_jobs.store_base_sales(t.sales, stopped)
+    partial = spark.read.parquet(intake_jobs.accepted_path(done)).drop("load")
+    first_batch = partial.agg(F.min("batch_id")).first()[0]
+    (partial.filter(F.col("batch_id") == first_batch).write.mode("overwrite")
+     .parquet(os.path.join(intake_jobs.accepted_path(stopped), "load=intake-interrupted")))
+    assert intake_jobs.read_stored_sales(spark, stopped).count() == t.sales.count()
+    intake_jobs.append_sales_batches(spark, t, intake, stopped)
+    assert_same_frames(intake_jobs.read_stored_sales(spark, stopped),
+                       intake_jobs.read_stored_sales(spark, done))
