@@ -157,3 +157,7 @@ def sales_without_stock_count(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def promo_outside_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.promo_outside_dates(read_tables(spark, tables_dir))
+
+
+def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.stock_cover_days(read_tables(spark, tables_dir))
