@@ -7,12 +7,15 @@ Each function takes a session and the folder holding ``stores.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import (
     approx, inventory, promotions, quality, rankings, reconciliation, sales,
 )
-from storeledger.sources.tables import read_tables
+from storeledger.plans import intake as intake_jobs
+from storeledger.sources.tables import read_intake, read_tables
 
 
 def daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,3 +164,9 @@ def promo_outside_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.stock_cover_days(read_tables(spark, tables_dir))
+
+
+def intake_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake_jobs.intake_batch_summary(
+        read_intake(spark, os.path.join(tables_dir, "sales_intake.parquet")),
+        read_tables(spark, tables_dir))
