@@ -170,3 +170,7 @@ def intake_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake_jobs.intake_batch_summary(
         read_intake(spark, os.path.join(tables_dir, "sales_intake.parquet")),
         read_tables(spark, tables_dir))
+
+
+def store_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.store_sell_through(read_tables(spark, tables_dir))
