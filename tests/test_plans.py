@@ -1,5 +1,6 @@
 """Physical plans: push-down, pruning, no Python evaluation, no fact-sized single task."""
 
+import inspect
 import os
 
 import pytest
@@ -7,9 +8,8 @@ import pytest
 from storeledger.plans import reports
 from tests.conftest import data_root
 
-REPORTS = [n for n in dir(reports) if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "annotations", "read_tables", "approx", "inventory",
-    "promotions", "quality", "rankings", "reconciliation", "sales")]
+REPORTS = [n for n, fn in vars(reports).items()
+           if inspect.isfunction(fn) and fn.__module__ == reports.__name__]
 
 
 def executed_plan(df) -> str:
