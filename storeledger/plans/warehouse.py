@@ -265,7 +265,9 @@ def dedupe_replayed_sales(tables: RetailTables, path: str) -> None:
     Reports over the result can skip their own collapse
     (``RetailTables.with_sales(..., ids_unique=True)``).
     """
-    tables.sales.dropDuplicates(["sale_id"]).write.mode("overwrite").parquet(path)
+    # Rows sharing a sale_id are identical, so removing repeated rows keeps
+    # exactly one per sale_id, with a partial aggregate in every map task.
+    tables.sales.distinct().write.mode("overwrite").parquet(path)
 
 
 def quarantine_invalid_sales(tables: RetailTables, path: str) -> None:
