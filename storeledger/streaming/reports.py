@@ -23,8 +23,30 @@ from storeledger.sources.tables import RetailTables
 Plan = tuple[DataFrame, Callable[[DataFrame], DataFrame]]
 
 
+def collapse_batch_copies(df: DataFrame) -> DataFrame:
+    """Drop rows repeated within each Arrow batch, before any shuffle.
+
+    A map-side step for streams where one sale_id may be delivered very many
+    times: copies that arrive together collapse in the task that read them,
+    so the state partition owning that sale_id sees only a few. It costs an
+    Arrow round trip to Python for every row, so it is off by default.
+    """
+    def collapse(batches):
+        import pyarrow as pa
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False) \
+                .aggregate([]).select(table.column_names).to_batches()
+
+    return df.mapInArrow(collapse, df.schema)
+
+
 def distinct_lines(sales: DataFrame) -> DataFrame:
-    """Each sale_id once, however many times it is delivered."""
+    """Each sale_id once, however many times it is delivered.
+
+    Wrap the arriving stream in ``collapse_batch_copies`` first when a single
+    sale_id may be delivered very many times.
+    """
     return sales.dropDuplicates(["sale_id"])
 
 

@@ -137,3 +137,20 @@ def test_intake_stream_restart_appends_once(spark, scratch):
     stored = intake_jobs.read_stored_sales(spark, warehouse)
     assert stored.select("sale_id").distinct().count() == stored.count() - \
         tables.sales.count() + tables.sales.select("sale_id").distinct().count()
+
+
+def test_map_side_collapse_keeps_one_copy_per_row(spark):
+    from pyspark.sql import functions as F
+    base = spark.read.parquet(os.path.join(small_dir(), "retail_sales.parquet"))
+    # Made-up flood of copies: every row of the first 50 sale_ids delivered 40 more times.
+    hot = (base.filter(F.col("sale_id") <= 50)
+           .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("_copy"))
+    rows = base.unionByName(hot).repartition(4)
+    collapsed = sr.collapse_batch_copies(rows)
+    assert collapsed.schema == rows.schema
+    assert collapsed.count() <= rows.count() - 1000
+    assert_same_frames(collapsed.distinct(), rows.distinct())
+    # Downstream of the collapse the report is unchanged.
+    dims = read_tables(spark, small_dir())
+    agg, finish = sr.daily_store_sales(sr.collapse_batch_copies(rows), dims)
+    assert_same_frames(finish(agg), sales.daily_store_sales(dims).select(*finish(agg).columns))
