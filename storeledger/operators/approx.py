@@ -64,7 +64,7 @@ def approx_category_revenue_share(tables: RetailTables,
 
     The sampling rate cancels in the ratio, so the share is the sample's
     category revenue over the sample's total. Every category with a line
-    appears: categories missing from the sample are added with share 0.
+    appears: categories missing from the sample are estimated at share 0.
     """
     rate = sampling_rate(tables, target_lines)
     lines = sampled_lines(tables, ["product_id", "qty", "sale_price"], rate)
@@ -75,7 +75,8 @@ def approx_category_revenue_share(tables: RetailTables,
         sold = (tables.sales.select("product_id").distinct()
                 .join(products_of(tables, "category"), "product_id")
                 .select("category").distinct())
-        per_category = sold.join(per_category, "category", "left")
+        per_category = (sold.join(per_category, "category", "left")
+                        .withColumn("revenue", F.coalesce("revenue", F.lit(0.0))))
     total = per_category.select(F.sum("revenue")).scalar()
     share = F.when(total != 0, F.lit(100.0) * F.col("revenue") / total)
     return (per_category.select("category", share.alias("revenue_share_pct"))
