@@ -174,3 +174,7 @@ def intake_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.store_sell_through(read_tables(spark, tables_dir))
+
+
+def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return promotions.promo_uplift(read_tables(spark, tables_dir))
