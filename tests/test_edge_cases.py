@@ -217,3 +217,40 @@ def test_conform_table_casts_text_and_rejects_bad_values(spark):
     bad = spark.createDataFrame([("2", "Bad", "2026-02-30", "2026-03-01", "5", "x")], text)
     with pytest.raises(PySparkException):
         conform_table(bad, "promotions").collect()
+
+
+def test_stock_cover_uses_latest_largest_count_and_window(spark):
+    from storeledger.operators.inventory import stock_cover_days
+    lines = [(1, d(2026, 1, 5), 1, 1, 3, "10", None, 0),
+             (2, d(2026, 1, 10), 1, 1, 4, "10", None, 0),
+             (3, d(2025, 12, 1), 1, 1, 50, "10", None, 0),   # outside the 28 days
+             (4, d(2026, 1, 11), 1, 1, 60, "10", None, 0)]   # after the latest count
+    counts = [(1, d(2026, 1, 1), 1, 1, 5), (2, d(2026, 1, 10), 1, 1, 7),
+              (3, d(2026, 1, 10), 1, 1, 9), (4, d(2026, 1, 12), 1, 1, None),
+              (5, d(2026, 1, 3), 1, 2, 4)]
+    got = rows(stock_cover_days(model(spark, lines=lines, counts=counts)),
+               "product_id", "latest_dt", "stock_qty", "units", "cover_days")
+    assert got == [(1, d(2026, 1, 10), 9, 7, D("36.00")), (2, d(2026, 1, 3), 4, 0, None)]
+
+
+def test_sell_through_uses_month_end_stock(spark):
+    from storeledger.operators.inventory import store_sell_through
+    lines = [(1, d(2026, 1, 5), 1, 1, 20, "10", None, 0),
+             (2, d(2026, 1, 20), 1, 2, 10, "10", None, 0)]
+    counts = [(1, d(2026, 1, 2), 1, 1, 50), (2, d(2026, 1, 30), 1, 1, 6),
+              (3, d(2026, 1, 15), 1, 2, 4), (4, d(2026, 2, 1), 1, 1, 3)]
+    products = [(1, "S1", "P1", "Cat", "B", D("1")), (2, "S2", "P2", "Cat", "B", D("1"))]
+    got = rows(store_sell_through(model(spark, lines=lines, counts=counts, products=products)),
+               "month_dt", "units_sold", "month_end_stock", "sell_through_pct")
+    assert got == [(d(2026, 1, 1), 30, 10, D("75.00")), (d(2026, 2, 1), 0, 3, D("0.00"))]
+
+
+def test_promo_uplift_against_same_pairs(spark):
+    lines = [(1, d(2026, 1, 1), 1, 1, 3, "10", 1, 0), (2, d(2026, 1, 2), 1, 1, 5, "10", 1, 0),
+             (3, d(2026, 1, 3), 1, 1, 2, "10", None, 0), (4, d(2026, 1, 4), 1, 1, 2, "10", None, 0),
+             (5, d(2026, 1, 5), 2, 2, 9, "10", None, 0),    # another pair: not a baseline
+             (6, d(2026, 1, 6), 1, 1, 7, "10", 77, 0)]      # unknown promotion: neither side
+    got = rows(promotions.promo_uplift(model(spark, lines=lines)),
+               "promo_name", "promo_lines", "promo_units", "base_lines", "base_units",
+               "uplift_pct")
+    assert got == [("Winter Sale", 2, 8, 2, 4, D("100.00"))]
