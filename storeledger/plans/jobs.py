@@ -23,14 +23,17 @@ def _intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_retail_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the five model tables into a new warehouse; rows written per table."""
     return wh.load_retail_tables(spark, tables_dir, new_run_dir(spark, "load_retail_tables"))
 
 
 def conform_sales_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert raw intake text to typed sale fields, flagging lines that do not convert."""
     return conform_intake(_intake(spark, tables_dir))
 
 
 def assign_sale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number distinct intake lines after the largest stored sale_id, in arrival order."""
     tables = read_tables(spark, tables_dir)
     return intake_jobs.assign_sale_ids(_intake(spark, tables_dir), tables.sales)
 
@@ -44,18 +47,21 @@ def append_sales_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clustered_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store sales by month, ordered by store, product and day; read them back."""
     path = wh.write_clustered_sales(read_tables(spark, tables_dir),
                                     new_run_dir(spark, "write_clustered_sales"))
     return wh.read_clustered_sales(spark, path)
 
 
 def refresh_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the monthly summary in a new folder and read it back."""
     path = os.path.join(new_run_dir(spark, "refresh_monthly_sales"), "monthly_sales")
     wh.refresh_monthly_sales(read_tables(spark, tables_dir), path)
     return wh.read_monthly_sales(spark, path)
 
 
 def register_sql_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the tables, views, summary and table functions for SQL."""
     tables = read_tables(spark, tables_dir)
     path = os.path.join(new_run_dir(spark, "register_sql_names"), "monthly_sales")
     wh.refresh_monthly_sales(tables, path)
@@ -63,24 +69,28 @@ def register_sql_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split sales into clean and quarantined lines; return the quarantined ones."""
     path = os.path.join(new_run_dir(spark, "quarantine_invalid_sales"), "sales_checked")
     wh.quarantine_invalid_sales(read_tables(spark, tables_dir), path)
     return wh.read_quarantined_sales(spark, path)
 
 
 def dedupe_replayed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store sales with one row per sale_id and read them back."""
     path = os.path.join(new_run_dir(spark, "dedupe_replayed_sales"), "sales")
     wh.dedupe_replayed_sales(read_tables(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every declared-rule violation in one table and read it back."""
     path = os.path.join(new_run_dir(spark, "data_quality_audit"), "violations")
     wh.data_quality_audit(read_tables(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def publish_report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the seventeen reports; rows written per report."""
     return wh.publish_report_pack(spark, read_tables(spark, tables_dir),
                                   new_run_dir(spark, "publish_report_pack"))
 

@@ -39,45 +39,54 @@ def _publish(spark: SparkSession, name: str, plan) -> DataFrame:
 
 
 def stream_daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep daily store sales current as sale lines arrive, late days included."""
     plan = sr.daily_store_sales(_sales(spark, tables_dir), read_tables(spark, tables_dir))
     return _publish(spark, "stream_daily_store_sales", plan)
 
 
 def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the monthly summary incrementally from arriving sale lines."""
     plan = sr.monthly_sales(_sales(spark, tables_dir), read_tables(spark, tables_dir))
     return _publish(spark, "stream_monthly_sales", plan)
 
 
 def stream_promo_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep promotion figures, mean unit price included, current as lines arrive."""
     plan = sr.promo_effectiveness(_sales(spark, tables_dir), read_tables(spark, tables_dir))
     return _publish(spark, "stream_promo_effectiveness", plan)
 
 
 def stream_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each city's daily and running revenue current as lines arrive."""
     plan = sr.running_revenue(_sales(spark, tables_dir), read_tables(spark, tables_dir))
     return _publish(spark, "stream_running_revenue", plan)
 
 
 def stream_avg_receipt_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each city's line count, revenue and mean line value current."""
     plan = sr.avg_receipt_by_city(_sales(spark, tables_dir), read_tables(spark, tables_dir))
     return _publish(spark, "stream_avg_receipt_by_city", plan)
 
 
 def stream_top_products_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each city's top product names by revenue current."""
     plan = sr.top_products_by_city(_sales(spark, tables_dir), read_tables(spark, tables_dir))
     return _publish(spark, "stream_top_products_by_city", plan)
 
 
 def stream_duplicate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detect repeated sale business keys as lines arrive."""
     return _publish(spark, "stream_duplicate_sales", sr.duplicate_sales(_sales(spark, tables_dir)))
 
 
 def stream_oversold_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag oversold days as sales and stock counts arrive in any order."""
     plan = sr.oversold_stock(_sales(spark, tables_dir), _counts(spark, tables_dir))
     return _publish(spark, "stream_oversold_stock", plan)
 
 
 def stream_low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emit one alert per arriving stock count at or below the threshold."""
     run = new_run_dir(spark, "stream_low_stock_alerts")
     out = os.path.join(run, "out")
     alerts = sr.low_stock_alerts(_counts(spark, tables_dir), read_tables(spark, tables_dir))
@@ -86,6 +95,7 @@ def stream_low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_sales_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record declared-rule violations of arriving sale lines."""
     run = new_run_dir(spark, "stream_sales_violations")
     dims = read_tables(spark, tables_dir)
     rows_out = os.path.join(run, "row_rules")
