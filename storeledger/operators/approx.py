@@ -84,20 +84,63 @@ def approx_category_revenue_share(tables: RetailTables,
 
 
 def approx_top_products_by_city(tables: RetailTables, n: int = 3,
-                                target_lines: int = DEFAULT_TARGET_LINES) -> DataFrame:
-    """Estimated top-n product names by revenue per city, from a sale_id sample.
-
-    est_revenue scales the sample's revenue by the sampling rate; ranks are
-    taken over the estimates (ties share a rank), so near-ties may swap
-    places against the exact ranking.
+                                target_lines: int = DEFAULT_TARGET_LINES,
+                                shortlist_factor: int = 5,
+                                city_sample_floor: int = 20_000) -> DataFrame:
+    """Top-n product names by revenue per city: shortlist from a sample, rank exactly.
+
+    A hash sample of sale_ids estimates revenue per (city, product name,
+    category) and keeps the leading ``shortlist_factor x n`` per city (row
+    number, so the shortlist has a fixed size per city). Revenue is then
+    computed exactly for the shortlisted names only: every line is read, but
+    only the shortlisted names' lines are collapsed and aggregated. Ranks
+    are exact among the shortlist, so the result equals the exact report
+    whenever the true leaders made the shortlist. A city whose sample would
+    hold fewer than ``city_sample_floor`` lines is read whole, since a
+    smaller sample cannot rank it reliably; on tables smaller than the
+    sample target nothing is sampled and the result is exact.
     """
     rate = sampling_rate(tables, target_lines)
-    lines = sampled_lines(tables, ["store_id", "product_id", "qty", "sale_price"], rate)
-    est = (lines.join(stores_of(tables, "city"), "store_id")
-           .join(products_of(tables, "product_name", "category"), "product_id")
-           .groupBy("city", "product_name", "category")
-           .agg((F.sum(line_revenue().cast("double")) / F.lit(rate)).alias("est_revenue")))
-    w = Window.partitionBy("city").orderBy(F.desc_nulls_last("est_revenue"))
-    return (est.withColumn("revenue_rank", F.rank().over(w).cast("bigint"))
+    key = ["city", "product_name", "category"]
+
+    def labelled(lines: DataFrame) -> DataFrame:
+        return (lines.join(stores_of(tables, "city"), "store_id")
+                .join(products_of(tables, "product_name", "category"), "product_id"))
+
+    columns = ["store_id", "product_id", "qty", "sale_price"]
+    if rate < 1.0:
+        # Lines per city from per-store counts (one partial aggregate); cities
+        # below the floor are few and small, and are read whole.
+        per_city = (tables.sales.groupBy("store_id").agg(F.count(F.lit(1)).alias("_n"))
+                    .join(stores_of(tables, "city"), "store_id")
+                    .groupBy("city").agg(F.sum("_n").alias("_n")))
+        whole = (per_city.filter(F.col("_n") * F.lit(rate) < F.lit(city_sample_floor))
+                 .select("city", F.lit(True).alias("_whole")))
+        bucket = F.pmod(F.xxhash64("sale_id"), F.lit(_HASH_BUCKETS))
+        kept = (labelled(tables.sales.select("sale_id", *columns))
+                .join(whole, "city", "left")
+                .filter(F.col("_whole").isNotNull()
+                        | (bucket < F.lit(int(rate * _HASH_BUCKETS))))
+                .drop("_whole"))
+        if not tables.sales_ids_unique:
+            kept = kept.distinct()
+        sampled = (kept.groupBy(*key)
+                   .agg(F.sum(line_revenue().cast("double")).alias("_est")))
+        # Same order as the exact ranking: a null revenue ranks first.
+        lead = Window.partitionBy("city").orderBy(F.desc_nulls_first("_est"), "product_name",
+                                                  "category")
+        shortlist = (sampled.withColumn("_pos", F.row_number().over(lead))
+                     .filter(F.col("_pos") <= shortlist_factor * n).select(*key))
+        raw = labelled(tables.sales.select("sale_id", *columns)).join(shortlist, key,
+                                                                       "left_semi")
+        if not tables.sales_ids_unique:
+            raw = raw.distinct()
+        lines = raw
+    else:
+        lines = labelled(sampled_lines(tables, columns, 1.0))
+    revenue = lines.groupBy(*key).agg(F.sum(line_revenue()).alias("_revenue"))
+    w = Window.partitionBy("city").orderBy(F.desc_nulls_first("_revenue"))
+    return (revenue.withColumn("revenue_rank", F.rank().over(w).cast("bigint"))
             .filter(F.col("revenue_rank") <= n)
+            .select(*key, F.col("_revenue").cast("double").alias("est_revenue"), "revenue_rank")
             .orderBy("city", "revenue_rank", "product_name"))

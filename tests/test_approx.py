@@ -66,3 +66,14 @@ def test_top_products_whole_table_matches_exact_ranks(spark):
     est = {(r["city"], r["product_name"], r["category"]): r["revenue_rank"]
            for r in approx.approx_top_products_by_city(t).collect()}
     assert est == exact
+
+
+def test_top_products_sampled_mostly_agree_with_exact(spark):
+    t = tables(spark, "sf0.1")
+    exact = {(r["city"], r["product_name"], r["category"])
+             for r in rankings.top_products_by_city(t).collect()}
+    # A low floor sends most cities through the sample-and-shortlist path.
+    est = {(r["city"], r["product_name"], r["category"])
+           for r in approx.approx_top_products_by_city(
+               t, target_lines=300_000, city_sample_floor=2_000).collect()}
+    assert len(exact & est) >= 0.9 * len(exact), (len(exact & est), len(exact))
