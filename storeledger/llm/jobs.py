@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import byte_pairs, packing, token_files, toxicity, vectors
+from storeledger.llm import (
+    byte_pairs, fingerprints, language_model, near_duplicates, packing, repeats, token_files, toxicity,
+    vectors,
+)
 from storeledger.llm.credentials import KINDS, find_secrets
+from storeledger.llm.tables import read_table
 from storeledger.llm.tokens import default_tokenizer
 from storeledger.session import new_run_dir
 
 END_ID = 2
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # Python workers must find this package also where it runs from a checkout that is not installed.
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets per document: counts by kind, all spans, and a digest of those of fixed shape."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -40,9 +36,9 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document by a model fitted on four fifths of the labels."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
     return docs.select("doc_id", held_out.alias("held_out"),
                        toxicity.score_toxicity(F.col("text"), model).alias("score")).withColumn(
@@ -52,13 +48,13 @@ def score_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five nearest neighbours of every fiftieth vector among all others."""
     return vectors.nearest_neighbours(
-        _table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+        read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     path = default_tokenizer("byte_bpe_50k.json")
-    docs = _table(spark, tables_dir, "documents").select(
+    docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
@@ -68,7 +64,7 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents packed into sequences of at most 4096 tokens."""
     pieces = packing.pack_documents(
-        _table(spark, tables_dir, "documents"), default_tokenizer("word_bpe_49k.json"), END_ID)
+        read_table(spark, tables_dir, "documents"), default_tokenizer("word_bpe_49k.json"), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -77,5 +73,28 @@ def write_and_read_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of all documents written as binary files, and each document read back from them."""
     folder = new_run_dir(spark, "token_files")
     manifest = token_files.write_token_files(
-        _table(spark, tables_dir, "documents"), folder, default_tokenizer("word_bpe_49k.json"), END_ID)
+        read_table(spark, tables_dir, "documents"), folder, default_tokenizer("word_bpe_49k.json"), END_ID)
     return token_files.read_token_files(spark, folder, manifest)
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents over two-word shingles, 80 % alike or more."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left in each document once every passage of 35 words that recurs is gone, as a digest."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def keep_readable_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose perplexity is within their language's limit, with both figures."""
+    judged = language_model.judge_quality(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return judged.where("kept")
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winnowed fingerprints of all documents and of their edited copies, compared."""
+    return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
