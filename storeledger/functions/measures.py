@@ -25,10 +25,6 @@ def line_revenue(qty: Column | str = "qty", price: Column | str = "sale_price")
     return col(qty) * col(price)
 
 
-def line_cost(qty: Column | str = "qty", cost: Column | str = "cost_price") -> Column:
-    return col(qty) * col(cost)
-
-
 def line_profit(qty: Column | str = "qty", price: Column | str = "sale_price",
                 cost: Column | str = "cost_price") -> Column:
     """qty x (price - cost); null when any factor is null."""

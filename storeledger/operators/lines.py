@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.sources.schemas import MONEY
 from storeledger.sources.tables import RetailTables
 
 
@@ -33,6 +34,22 @@ def sale_lines(tables: RetailTables, columns: list[str], where: Column | None =
     return df
 
 
+def id_totals(tables: RetailTables, keys: list[str], where: Column | None = None) -> DataFrame:
+    """Totals of distinct sale lines per combination of ids, before any dimension is joined.
+
+    Lines shrink to one row per key, and the key is the whole shuffle key, so
+    a best-selling product or a flagship store is summed inside each task first.
+    ``revenue_units`` are the units of lines that have a price: a product's
+    gross profit is revenue less its unit cost for each of them.
+    """
+    lines = sale_lines(tables, [*keys, "qty", "sale_price"], where)
+    revenue = F.col("qty") * F.col("sale_price")
+    return lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("units"),
+        F.sum(revenue).cast(MONEY).alias("revenue"), F.count(revenue).alias("revenue_lines"),
+        F.sum(F.when(F.col("sale_price").isNotNull(), F.col("qty"))).alias("revenue_units"))
+
+
 def stores_of(tables: RetailTables, *columns: str) -> DataFrame:
     return tables.stores.select("store_id", *columns)
 

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from storeledger.functions.measures import (
     exact_mean, line_profit, line_revenue, money_sum, percentage, units_sum,
 )
-from storeledger.operators.lines import none_if_any_null, products_of, sale_lines, stores_of
+from storeledger.operators.lines import (
+    id_totals, none_if_any_null, products_of, sale_lines, stores_of,
+)
+from storeledger.sources.schemas import MONEY
 from storeledger.sources.tables import RetailTables
 
 DEFAULT_RANGE = (dt.date(2026, 1, 1), dt.date(2026, 1, 31))
@@ -34,6 +37,11 @@ def _qty_revenue_profit():
     ]
 
 
+def _profit():
+    """Gross profit of one product's totals; null without a unit cost."""
+    return F.col("revenue") - F.col("cost_price") * F.col("revenue_units")
+
+
 def _costed_lines(tables: RetailTables, columns: list[str], where=None) -> DataFrame:
     """Distinct lines of known products, with the product's unit cost."""
     lines = sale_lines(tables, columns + ["product_id", "qty", "sale_price"], where)
@@ -60,13 +68,14 @@ def monthly_sales(tables: RetailTables) -> DataFrame:
     month_dt is the first day of the month. This is also the content of the
     stored monthly summary.
     """
-    lines = _costed_lines(tables, ["sale_dt", "store_id"]).withColumn(
-        "month_dt", F.trunc("sale_dt", "month"))
-    agg = lines.groupBy("month_dt", "store_id", "product_id").agg(*_qty_revenue_profit())
-    return (agg.join(stores_of(tables, "city"), "store_id")
-            .join(products_of(tables, "product_name", "category"), "product_id")
-            .select("month_dt", "store_id", "city", "product_id", "product_name", "category",
-                    "total_qty", "revenue", "gross_profit")
+    sold = sale_lines(tables, ["sale_dt", "store_id", "product_id", "qty", "sale_price"]).withColumn(
+        "sale_dt", F.trunc("sale_dt", "month"))
+    months = id_totals(tables.with_sales(sold, ids_unique=True), ["sale_dt", "store_id", "product_id"])
+    return (months.join(products_of(tables, "product_name", "category", "cost_price"), "product_id")
+            .join(stores_of(tables, "city"), "store_id")
+            .select(F.col("sale_dt").alias("month_dt"), "store_id", "city", "product_id",
+                    "product_name", "category", F.col("units").cast("bigint").alias("total_qty"),
+                    "revenue", _profit().cast(MONEY).alias("gross_profit"))
             .orderBy(F.asc_nulls_last("month_dt"), F.asc_nulls_last("city"),
                      F.asc_nulls_last("product_name"), "store_id", "product_id"))
 
@@ -139,9 +148,8 @@ def category_revenue_share(tables: RetailTables) -> DataFrame:
     The total is a one-value subquery over the same category revenues, so no
     join or single-task window is needed to attach it.
     """
-    lines = sale_lines(tables, ["product_id", "qty", "sale_price"])
-    per_category = (lines.join(products_of(tables, "category"), "product_id")
-                    .groupBy("category").agg(money_sum(line_revenue()).alias("revenue")))
+    per_category = (id_totals(tables, ["product_id"]).join(products_of(tables, "category"), "product_id")
+                    .groupBy("category").agg(money_sum(F.col("revenue")).alias("revenue")))
     total = per_category.select(F.sum("revenue").cast("decimal(38,2)")).scalar()
     return (per_category.withColumn("_total", total)
             .select("category", "revenue",
@@ -154,26 +162,23 @@ def product_margin(tables: RetailTables) -> DataFrame:
 
     Products sharing SKU, name and category merge; unsold products are absent.
     """
-    lines = sale_lines(tables, ["product_id", "qty", "sale_price"])
-    agg = (lines.join(products_of(tables, "sku", "product_name", "category", "cost_price"),
-                      "product_id")
+    agg = (id_totals(tables, ["product_id"])
+           .join(products_of(tables, "sku", "product_name", "category", "cost_price"), "product_id")
            .groupBy("sku", "product_name", "category")
-           .agg(money_sum(line_revenue()).alias("revenue"),
-                money_sum(F.col("qty") * F.col("cost_price")).alias("cost_total"),
-                money_sum(line_profit()).alias("gross_profit")))
+           .agg(money_sum(F.col("revenue")).alias("revenue"),
+                money_sum(F.col("units") * F.col("cost_price")).alias("cost_total"),
+                money_sum(_profit()).alias("gross_profit")))
     return (agg.withColumn("margin_pct", percentage("gross_profit", "revenue"))
             .orderBy(F.desc_nulls_first("gross_profit"), "sku", "product_name", "category"))
 
 
 def avg_receipt_by_city(tables: RetailTables) -> DataFrame:
     """Line count, revenue and mean line value per city."""
-    lines = sale_lines(tables, ["store_id", "qty", "sale_price"])
-    rev = line_revenue()
-    agg = (lines.join(stores_of(tables, "city"), "store_id")
+    agg = (id_totals(tables, ["store_id"]).join(stores_of(tables, "city"), "store_id")
            .groupBy("city")
-           .agg(F.count(F.lit(1)).alias("sales_rows"),
-                money_sum(rev).alias("revenue"),
-                F.count(rev).alias("_n")))
+           .agg(F.sum("lines").alias("sales_rows"),
+                money_sum(F.col("revenue")).alias("revenue"),
+                F.sum("revenue_lines").alias("_n")))
     return (agg.select("city", "sales_rows", "revenue",
                        exact_mean("revenue", "_n").alias("avg_receipt"))
             .orderBy(F.desc_nulls_first("revenue"), "city"))

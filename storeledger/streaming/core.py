@@ -20,20 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType,
-                file_glob: str | None = None,
+def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``.
-
-    ``file_glob`` keeps only matching file names, for a folder shared by
-    several tables.
-    """
+    """A stream of the Parquet files of a table stored at ``path``, as one file or as a folder."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a single file only where the path is a pattern.
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def publish_complete(aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame],

@@ -1,8 +1,8 @@
 """Run each streaming job over a folder of raw tables until the input is drained.
 
 ``retail_sales``, ``inventory_snapshots`` and ``sales_intake`` are read as
-file streams of the tables folder, each keeping only its own files;
-dimensions are read whole. Output and checkpoints go to a new
+file streams, each stored as one file or as a folder of files; dimensions are
+read whole. Output and checkpoints go to a new
 folder under the session's shared checkpoint root, and each function returns
 the stored result once the stream has caught up.
 """
@@ -22,12 +22,11 @@ from storeledger.streaming import reports as sr
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return core.read_stream(spark, tables_dir, S.SALES, "retail_sales.parquet")
+    return core.read_stream(spark, f"{tables_dir}/retail_sales.parquet", S.SALES)
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return core.read_stream(spark, tables_dir, S.INVENTORY_SNAPSHOTS,
-                            "inventory_snapshots.parquet")
+    return core.read_stream(spark, f"{tables_dir}/inventory_snapshots.parquet", S.INVENTORY_SNAPSHOTS)
 
 
 def _publish(spark: SparkSession, name: str, plan) -> DataFrame:
@@ -118,7 +117,7 @@ def stream_ingest_sales_intake(spark: SparkSession, tables_dir: str) -> DataFram
     warehouse = os.path.join(run, "warehouse")
     tables = read_tables(spark, tables_dir)
     intake_jobs.store_base_sales(tables.sales, warehouse)
-    intake = core.read_stream(spark, tables_dir, S.SALES_INTAKE, "sales_intake.parquet")
+    intake = core.read_stream(spark, f"{tables_dir}/sales_intake.parquet", S.SALES_INTAKE)
     core.run_to_end(checks.ingest_intake_batches(intake, tables, warehouse,
                                                  os.path.join(run, "checkpoint")))
     return checks.accepted_intake(spark, warehouse)
