@@ -1,73 +1,45 @@
 """Cross-check of revenue totals between reports that should agree.
 
-Reports differ only in which lines they keep: those of known stores, of
-known products, of both, or all lines. One pass over the distinct lines with
-a known-store and a known-product flag gives all four totals, instead of
-running seven reports.
+Reports keep different lines: those of known stores, of known products, of
+both, or all. On clean tables their totals are equal, so a difference shows
+what unknown stores and products hide, or that a report is wrong.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.measures import line_revenue
-from storeledger.operators.lines import sale_lines
+from storeledger.operators import promotions, sales
+from storeledger.session import checkpoint_root
 from storeledger.sources.schemas import MONEY
 from storeledger.sources.tables import RetailTables
 
-# Report -> which lines it counts.
-REPORT_POPULATION = {
-    "daily_store_sales": "store_and_product",
-    "promo_effectiveness": "all",
-    "monthly_sales": "store_and_product",
-    "category_revenue_share": "product",
-    "city_promo_revenue": "store",
-    "product_margin": "product",
-    "avg_receipt_by_city": "store",
+REPORTS: dict[str, Callable[[RetailTables], DataFrame]] = {
+    "daily_store_sales": sales.daily_store_sales,
+    "promo_effectiveness": promotions.promo_effectiveness,
+    "monthly_sales": sales.monthly_sales,
+    "category_revenue_share": sales.category_revenue_share,
+    "city_promo_revenue": promotions.city_promo_revenue,
+    "product_margin": sales.product_margin,
+    "avg_receipt_by_city": sales.avg_receipt_by_city,
 }
 
 
-def revenue_reconciliation(tables: RetailTables) -> DataFrame:
-    """(report_name, total_revenue) for seven reports, from one pass over the lines."""
-    lines = (sale_lines(tables, ["store_id", "product_id", "qty", "sale_price"])
-             .join(tables.stores.select("store_id", F.lit(True).alias("_store")),
-                   "store_id", "left")
-             .join(tables.products.select("product_id", F.lit(True).alias("_product")),
-                   "product_id", "left"))
-    rev = line_revenue()
-    store = F.col("_store").isNotNull()
-    product = F.col("_product").isNotNull()
-    totals = lines.agg(
-        F.sum(rev).cast(MONEY).alias("all"),
-        F.sum(F.when(store, rev)).cast(MONEY).alias("store"),
-        F.sum(F.when(product, rev)).cast(MONEY).alias("product"),
-        F.sum(F.when(store & product, rev)).cast(MONEY).alias("store_and_product"))
-    pairs = ", ".join(f"'{name}', `{population}`" for name, population in REPORT_POPULATION.items())
-    return totals.select(F.expr(f"stack({len(REPORT_POPULATION)}, {pairs})")
-                         .alias("report_name", "total_revenue"))
-
-
-# Independent statement in DuckDB SQL: the sum of each report's revenue.
-REVENUE_RECONCILIATION_SQL = """
-with s as (select distinct * from retail_sales),
-j as (
-  select s.qty * s.sale_price as rev,
-         s.store_id in (select store_id from stores) as has_store,
-         s.product_id in (select product_id from products) as has_product
-  from s)
-select 'daily_store_sales' as report_name,
-       cast(sum(rev) filter (where has_store and has_product) as decimal(30,2)) as total_revenue
-from j
-union all select 'promo_effectiveness', cast(sum(rev) as decimal(30,2)) from j
-union all select 'monthly_sales',
-       cast(sum(rev) filter (where has_store and has_product) as decimal(30,2)) from j
-union all select 'category_revenue_share',
-       cast(sum(rev) filter (where has_product) as decimal(30,2)) from j
-union all select 'city_promo_revenue', cast(sum(rev) filter (where has_store) as decimal(30,2))
-from j
-union all select 'product_margin', cast(sum(rev) filter (where has_product) as decimal(30,2))
-from j
-union all select 'avg_receipt_by_city', cast(sum(rev) filter (where has_store) as decimal(30,2))
-from j
-"""
+def revenue_reconciliation(tables: RetailTables,
+                           reports: dict[str, Callable[[RetailTables], DataFrame]] = REPORTS
+                           ) -> DataFrame:
+    """(report_name, total_revenue): the sum of each report's revenue column.
+
+    The reports run over one stored table of distinct sales, so replayed
+    sale_ids are collapsed once.
+    """
+    if not tables.sales_ids_unique:
+        checkpoint_root(tables.sales.sparkSession)
+        tables = tables.with_sales(tables.sales.distinct().checkpoint(), ids_unique=True)
+    totals = [report(tables).agg(F.sum("revenue").cast(MONEY).alias("total_revenue")).select(
+        F.lit(name).alias("report_name"), "total_revenue") for name, report in reports.items()]
+    return reduce(DataFrame.unionByName, totals)

@@ -98,6 +98,11 @@ def store_revenue(tables: RetailTables, store_id: int | None = 1,
             .orderBy("sale_dt"))
 
 
+def revenue_per_store_day(lines: DataFrame) -> DataFrame:
+    """Revenue of distinct sale lines per store and day."""
+    return lines.groupBy("store_id", "sale_dt").agg(money_sum(line_revenue()).alias("revenue"))
+
+
 def store_revenue_all_stores(tables: RetailTables,
                              date_from: dt.date | None = DEFAULT_STORE_RANGE[0],
                              date_to: dt.date | None = DEFAULT_STORE_RANGE[1]) -> DataFrame:
@@ -106,9 +111,7 @@ def store_revenue_all_stores(tables: RetailTables,
     lines = none_if_any_null(
         sale_lines(tables, ["sale_dt", "store_id", "qty", "sale_price"], where),
         date_from, date_to)
-    return (lines.groupBy("store_id", "sale_dt")
-            .agg(money_sum(line_revenue()).alias("revenue"))
-            .orderBy("store_id", "sale_dt"))
+    return revenue_per_store_day(lines).orderBy("store_id", "sale_dt")
 
 
 def store_category_profit(tables: RetailTables,
@@ -186,135 +189,3 @@ def avg_receipt_by_city(tables: RetailTables) -> DataFrame:
 
 # Independent statements of the reports above in DuckDB SQL, over views named
 # after the raw tables. Used to test the Spark plans.
-DAILY_STORE_SALES_SQL = """
-with s as (select distinct * from retail_sales)
-select s.sale_dt, s.store_id, st.store_name, st.city,
-       cast(sum(s.qty) as bigint) as total_qty,
-       cast(sum(s.qty * s.sale_price) as decimal(30,2)) as revenue,
-       cast(sum(s.qty * (s.sale_price - p.cost_price)) as decimal(30,2)) as gross_profit
-from s
-join stores st on st.store_id = s.store_id
-join products p on p.product_id = s.product_id
-group by s.sale_dt, s.store_id, st.store_name, st.city
-order by s.sale_dt nulls last, s.store_id
-"""
-
-MONTHLY_SALES_SQL = """
-with s as (select distinct * from retail_sales)
-select cast(date_trunc('month', s.sale_dt) as date) as month_dt, s.store_id, st.city,
-       s.product_id, p.product_name, p.category,
-       cast(sum(s.qty) as bigint) as total_qty,
-       cast(sum(s.qty * s.sale_price) as decimal(30,2)) as revenue,
-       cast(sum(s.qty * (s.sale_price - p.cost_price)) as decimal(30,2)) as gross_profit
-from s
-join stores st on st.store_id = s.store_id
-join products p on p.product_id = s.product_id
-group by 1, 2, 3, 4, 5, 6
-"""
-
-STORE_REVENUE_SQL = """
-with s as (select distinct * from retail_sales)
-select sale_dt, cast(sum(qty * sale_price) as decimal(30,2)) as revenue
-from s
-where store_id = 1 and sale_dt between date '2026-01-01' and date '2026-03-31'
-group by sale_dt
-order by sale_dt
-"""
-
-STORE_REVENUE_ALL_STORES_SQL = """
-with s as (select distinct * from retail_sales)
-select store_id, sale_dt, cast(sum(qty * sale_price) as decimal(30,2)) as revenue
-from s
-where sale_dt between date '2026-01-01' and date '2026-03-31'
-group by store_id, sale_dt
-"""
-
-STORE_CATEGORY_PROFIT_SQL = """
-with s as (select distinct * from retail_sales)
-select s.store_id, st.city, p.category,
-       cast(sum(s.qty) as bigint) as total_qty,
-       cast(sum(s.qty * s.sale_price) as decimal(30,2)) as revenue,
-       cast(sum(s.qty * (s.sale_price - p.cost_price)) as decimal(30,2)) as gross_profit
-from s
-join stores st on st.store_id = s.store_id
-join products p on p.product_id = s.product_id
-where s.sale_dt between date '2026-01-01' and date '2026-01-31'
-group by s.store_id, st.city, p.category
-order by revenue desc nulls first
-"""
-
-MONTHLY_STORE_CATEGORY_PROFIT_SQL = """
-with s as (select distinct * from retail_sales where sale_dt is not null)
-select cast(date_trunc('month', s.sale_dt) as date) as month_dt, s.store_id, st.city,
-       p.category,
-       cast(sum(s.qty) as bigint) as total_qty,
-       cast(sum(s.qty * s.sale_price) as decimal(30,2)) as revenue,
-       cast(sum(s.qty * (s.sale_price - p.cost_price)) as decimal(30,2)) as gross_profit
-from s
-join stores st on st.store_id = s.store_id
-join products p on p.product_id = s.product_id
-group by 1, 2, 3, 4
-"""
-
-CATEGORY_REVENUE_SHARE_SQL = """
-with s as (select distinct * from retail_sales),
-c as (
-  select p.category, sum(s.qty * s.sale_price) as revenue
-  from s join products p on p.product_id = s.product_id
-  group by p.category),
-t as (select sum(revenue) as total from c),
-q as (
-  select c.category, c.revenue,
-         cast(round(c.revenue * 100) as hugeint) as num,
-         cast(round(t.total * 100) as hugeint) as den
-  from c, t)
-select category, cast(revenue as decimal(30,2)) as revenue,
-       case when num is null or den is null or den = 0 then null
-            else cast(cast(sign(num) * sign(den)
-                           * ((20000 * abs(num) + abs(den)) // (2 * abs(den)))
-                           as decimal(38,0)) * 0.01 as decimal(20,2)) end
-       as revenue_share_pct
-from q
-order by revenue desc nulls first
-"""
-
-PRODUCT_MARGIN_SQL = """
-with s as (select distinct * from retail_sales),
-m as (
-  select p.sku, p.product_name, p.category,
-         sum(s.qty * s.sale_price) as revenue,
-         sum(s.qty * p.cost_price) as cost_total,
-         sum(s.qty * (s.sale_price - p.cost_price)) as gross_profit
-  from s join products p on p.product_id = s.product_id
-  group by p.sku, p.product_name, p.category),
-q as (
-  select *, cast(round(gross_profit * 100) as hugeint) as num,
-         cast(round(revenue * 100) as hugeint) as den
-  from m)
-select sku, product_name, category,
-       cast(revenue as decimal(30,2)) as revenue,
-       cast(cost_total as decimal(30,2)) as cost_total,
-       cast(gross_profit as decimal(30,2)) as gross_profit,
-       case when num is null or den is null or den = 0 then null
-            else cast(cast(sign(num) * sign(den)
-                           * ((20000 * abs(num) + abs(den)) // (2 * abs(den)))
-                           as decimal(38,0)) * 0.01 as decimal(20,2)) end as margin_pct
-from q
-order by gross_profit desc nulls first
-"""
-
-AVG_RECEIPT_BY_CITY_SQL = """
-with s as (select distinct * from retail_sales),
-a as (
-  select st.city, count(*) as sales_rows, sum(s.qty * s.sale_price) as revenue,
-         count(s.qty * s.sale_price) as n
-  from s join stores st on st.store_id = s.store_id
-  group by st.city),
-q as (select *, cast(round(revenue * 100) as hugeint) as cents from a)
-select city, sales_rows, cast(revenue as decimal(30,2)) as revenue,
-       case when n = 0 then null
-            else cast(cast(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) as decimal(38,0))
-                      * 0.01 as decimal(20,2)) end as avg_receipt
-from q
-order by revenue desc nulls first
-"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import intake as intake_jobs
 from storeledger.plans import warehouse as wh
-from storeledger.session import new_run_dir
+from storeledger.session import checkpoint_root, new_run_dir
 from storeledger.sources.intake import conform_intake
 from storeledger.sources.tables import read_intake, read_tables
 
@@ -34,6 +34,7 @@ def conform_sales_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_sale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number distinct intake lines after the largest stored sale_id, in arrival order."""
+    checkpoint_root(spark)
     tables = read_tables(spark, tables_dir)
     return intake_jobs.assign_sale_ids(_intake(spark, tables_dir), tables.sales)
 

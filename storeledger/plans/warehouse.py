@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import inventory, promotions, quality, rankings, sales
+from storeledger.operators.lines import sale_lines
 from storeledger.plans import intake as intake_jobs
 from storeledger.sources import schemas as S
-from storeledger.sources.tables import RAW_FILE_NAMES, RetailTables, conform_table
+from storeledger.sources.tables import RAW_FILE_NAMES, RetailTables, conform_table, read_table
 
 DIMENSIONS = ["stores", "products", "promotions"]
 FACTS = ["sales", "inventory_snapshots"]
@@ -36,7 +37,7 @@ def load_retail_tables(spark: SparkSession, raw_dir: str, warehouse: str) -> Dat
     written = []
     for table in DIMENSIONS + FACTS:
         raw_path = os.path.join(raw_dir, f"{RAW_FILE_NAMES[table]}.parquet")
-        df = conform_table(spark.read.parquet(raw_path), table)
+        df = read_table(spark, raw_path, table)
         target = os.path.join(warehouse, table)
         df.write.mode("overwrite").parquet(target)
         written.append((table, spark.read.parquet(target).count()))
@@ -172,36 +173,30 @@ def register_sql_names(spark: SparkSession, tables: RetailTables,
         registered.append((name, "view"))
     read_monthly_sales(spark, monthly_path).createOrReplaceTempView("mv_monthly_sales")
     registered.append(("mv_monthly_sales", "materialized"))
-    _register_table_functions(spark)
+    _register_table_functions(spark, tables)
     registered.append(("get_store_revenue", "function"))
     registered.append(("get_low_stock_products", "function"))
     return spark.createDataFrame(registered, "name string, kind string")
 
 
-def _register_table_functions(spark: SparkSession) -> None:
-    # Each sale_id counts once, as in the DataFrame reports.
+def _register_table_functions(spark: SparkSession, tables: RetailTables) -> None:
+    """Functions that filter two views, which the operators build for all stores, days and counts."""
+    lines = sale_lines(tables, ["store_id", "sale_dt", "qty", "sale_price"])
+    sales.revenue_per_store_day(lines).createOrReplaceTempView("store_daily_revenue")
+    inventory.labelled_counts(tables.inventory_snapshots, tables).createOrReplaceTempView(
+        "labelled_stock_counts")
     spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION get_store_revenue(
-            p_store_id BIGINT, p_date_from DATE, p_date_to DATE)
+        CREATE OR REPLACE TEMPORARY FUNCTION get_store_revenue(store BIGINT, first_day DATE, last_day DATE)
         RETURNS TABLE (sale_dt DATE, revenue DECIMAL(30,2))
-        RETURN
-            SELECT sale_dt, CAST(SUM(qty * sale_price) AS DECIMAL(30,2)) AS revenue
-            FROM (SELECT DISTINCT sale_id, sale_dt, qty, sale_price FROM sales
-                  WHERE store_id = p_store_id
-                    AND sale_dt BETWEEN p_date_from AND p_date_to)
-            GROUP BY sale_dt
+        RETURN SELECT sale_dt, revenue FROM store_daily_revenue
+               WHERE store_id = store AND sale_dt BETWEEN first_day AND last_day ORDER BY sale_dt
     """)
     spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION get_low_stock_products(
-            p_threshold INT, p_snapshot_dt DATE)
+        CREATE OR REPLACE TEMPORARY FUNCTION get_low_stock_products(threshold INT, day DATE)
         RETURNS TABLE (snapshot_dt DATE, store_name STRING, city STRING, sku STRING,
                        product_name STRING, stock_qty INT)
-        RETURN
-            SELECT i.snapshot_dt, st.store_name, st.city, p.sku, p.product_name, i.stock_qty
-            FROM inventory_snapshots i
-            JOIN stores st ON st.store_id = i.store_id
-            JOIN products p ON p.product_id = i.product_id
-            WHERE i.snapshot_dt = p_snapshot_dt AND i.stock_qty <= p_threshold
+        RETURN SELECT * FROM labelled_stock_counts WHERE snapshot_dt = day AND stock_qty <= threshold
+               ORDER BY stock_qty NULLS LAST, city NULLS LAST, product_name NULLS LAST, sku
     """)
 
 
@@ -328,8 +323,6 @@ WRITE_CLUSTERED_SALES_SQL = """
 select *, cast(date_trunc('month', sale_dt) as date) as sale_month from retail_sales
 """
 
-REFRESH_MONTHLY_SALES_SQL = sales.MONTHLY_SALES_SQL
-
 REGISTER_SQL_NAMES_SQL = """
 select * from (values
   ('stores', 'table'), ('products', 'table'), ('promotions', 'table'), ('sales', 'table'),
@@ -370,31 +363,3 @@ select distinct * from (
   union all {quality.LENGTH_VIOLATIONS_SQL}
 )
 """
-
-_PACK_SQL = {
-    "daily_store_sales": sales.DAILY_STORE_SALES_SQL,
-    "promo_effectiveness": promotions.PROMO_EFFECTIVENESS_SQL,
-    "low_stock_products": inventory.LOW_STOCK_PRODUCTS_SQL,
-    "monthly_sales": sales.MONTHLY_SALES_SQL,
-    "store_revenue": sales.STORE_REVENUE_SQL,
-    "low_stock_on_date": inventory.LOW_STOCK_ON_DATE_SQL,
-    "store_category_profit": sales.STORE_CATEGORY_PROFIT_SQL,
-    "low_stock_high_sales": inventory.LOW_STOCK_HIGH_SALES_SQL,
-    "promo_revenue": promotions.PROMO_REVENUE_SQL,
-    "top_products_by_city": rankings.TOP_PRODUCTS_BY_CITY_SQL,
-    "category_revenue_share": sales.CATEGORY_REVENUE_SHARE_SQL,
-    "running_revenue": rankings.RUNNING_REVENUE_SQL,
-    "revenue_delta": rankings.REVENUE_DELTA_SQL,
-    "product_rank_in_category": rankings.PRODUCT_RANK_IN_CATEGORY_SQL,
-    "city_promo_revenue": promotions.CITY_PROMO_REVENUE_SQL,
-    "product_margin": sales.PRODUCT_MARGIN_SQL,
-    "avg_receipt_by_city": sales.AVG_RECEIPT_BY_CITY_SQL,
-}
-
-PUBLISH_REPORT_PACK_SQL = "\nunion all\n".join(
-    f"select '{name}' as report_name, count(*) as rows_written from ({sql})"
-    for name, sql in _PACK_SQL.items())
-
-NIGHTLY_SALES_REFRESH_SQL = sales.MONTHLY_SALES_SQL.replace(
-    "with s as (select distinct * from retail_sales)",
-    f"with s as (select distinct * from ({intake_jobs.SALES_AFTER_APPEND_SQL}))")

@@ -118,6 +118,5 @@ def stream_ingest_sales_intake(spark: SparkSession, tables_dir: str) -> DataFram
     tables = read_tables(spark, tables_dir)
     intake_jobs.store_base_sales(tables.sales, warehouse)
     intake = core.read_stream(spark, f"{tables_dir}/sales_intake.parquet", S.SALES_INTAKE)
-    core.run_to_end(checks.ingest_intake_batches(intake, tables, warehouse,
-                                                 os.path.join(run, "checkpoint")))
+    checks.ingest_intake_batches(intake, tables, warehouse, os.path.join(run, "checkpoint"))
     return checks.accepted_intake(spark, warehouse)

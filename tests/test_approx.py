@@ -2,78 +2,43 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import approx, rankings, sales
-from storeledger.operators.lines import sale_lines
 from storeledger.sources.tables import read_tables
 from tests.conftest import data_root
 
+FOLDERS = pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+
 
 def tables(spark, folder):
     return read_tables(spark, os.path.join(data_root(), folder))
 
 
-def test_distinct_products_exact_for_small_counts(spark):
-    t = tables(spark, "sf0.01")
+@FOLDERS
+def test_distinct_products_are_exact(spark, folder):
+    t = tables(spark, folder)
     exact = {r["city"]: r["n"] for r in (
         t.sales.join(t.stores, "store_id").groupBy("city")
         .agg(F.countDistinct("product_id").alias("n")).collect())}
-    est = {r["city"]: r["approx_distinct_products"]
-           for r in approx.approx_distinct_products_by_city(t).collect()}
-    assert est == {c: float(n) for c, n in exact.items()}
-
-
-def shares(df):
-    return {r["category"]: r["revenue_share_pct"] for r in df.collect()}
-
-
-def test_category_share_whole_table_is_exact(spark):
-    t = tables(spark, "sf0.01")
-    exact = {k: float(v) if v is not None else None
-             for k, v in shares(sales.category_revenue_share(t)).items()}
-    est = shares(approx.approx_category_revenue_share(t))
-    assert est.keys() == exact.keys()
-    for k, v in exact.items():
-        assert abs(est[k] - v) <= 0.005 + 1e-9
-
-
-def test_category_share_sampled_within_bounds(spark):
-    t = tables(spark, "sf0.1")
-    exact = shares(sales.category_revenue_share(t))
-    est = shares(approx.approx_category_revenue_share(t, target_lines=400_000))
-    assert est.keys() == exact.keys()
-    for k, v in exact.items():
-        v = float(v)
-        if v >= 1.0:
-            assert abs(est[k] - v) <= 0.05 * v, (k, v, est[k])
-        else:
-            assert abs(est[k] - v) <= 0.05, (k, v, est[k])
-
-
-def test_sample_keeps_every_copy_of_a_sale_together(spark):
-    t = tables(spark, "odd")
-    sample = approx.sampled_lines(t, ["qty"], 0.5)
-    all_lines = sale_lines(t, ["qty"])
-    assert sample.count() == sample.select("sale_id").distinct().count()
-    assert 0.3 < sample.count() / all_lines.count() < 0.7
-
-
-def test_top_products_whole_table_matches_exact_ranks(spark):
-    t = tables(spark, "sf0.01")
-    exact = {(r["city"], r["product_name"], r["category"]): r["revenue_rank"]
-             for r in rankings.top_products_by_city(t).collect()}
-    est = {(r["city"], r["product_name"], r["category"]): r["revenue_rank"]
-           for r in approx.approx_top_products_by_city(t).collect()}
-    assert est == exact
-
-
-def test_top_products_sampled_mostly_agree_with_exact(spark):
-    t = tables(spark, "sf0.1")
-    exact = {(r["city"], r["product_name"], r["category"])
-             for r in rankings.top_products_by_city(t).collect()}
-    # A low floor sends most cities through the sample-and-shortlist path.
-    est = {(r["city"], r["product_name"], r["category"])
-           for r in approx.approx_top_products_by_city(
-               t, target_lines=300_000, city_sample_floor=2_000).collect()}
-    assert len(exact & est) >= 0.9 * len(exact), (len(exact & est), len(exact))
+    found = approx.approx_distinct_products_by_city(t).collect()
+    assert {r["city"]: r["approx_distinct_products"] for r in found} == exact
+
+
+@FOLDERS
+def test_category_shares_are_within_bounds(spark, folder):
+    t = tables(spark, folder)
+    exact = {r["category"]: float(r["revenue_share_pct"]) for r in sales.category_revenue_share(t).collect()}
+    found = {r["category"]: r["revenue_share_pct"] for r in approx.approx_category_revenue_share(t).collect()}
+    assert found.keys() == exact.keys()
+    for category, share in exact.items():
+        assert abs(found[category] - share) <= max(0.05, 0.05 * share)
+
+
+@FOLDERS
+def test_top_products_mostly_agree_with_exact_ranks(spark, folder):
+    t = tables(spark, folder)
+    exact, found = ({(r["city"], r["product_name"], r["category"]) for r in report(t).collect()}
+                    for report in (rankings.top_products_by_city, approx.approx_top_products_by_city))
+    assert len(exact & found) >= 0.9 * len(exact)

@@ -10,32 +10,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.functions.measures import exact_mean, percentage
-from storeledger.operators import inventory, promotions, quality, rankings, sales
+from storeledger.operators import inventory, promotions, quality, rankings, reconciliation, sales
 from storeledger.sources import schemas as S
 from storeledger.sources.tables import RetailTables
 
 d = dt.date
 
-STORES = [(1, "Центр", "Москва", "Центр", "mall"),
-          (2, "Галерея", "Санкт-Петербург", "Северо-Запад", "mall"),
-          (3, "Семейный", "Казань", "Поволжье", "street")]
-PRODUCTS = [(1, "SKU-1001", "Футболка basic", "Футболки", "UrbanLine", D("550")),
-            (2, "SKU-1002", "Джинсы slim", "Джинсы", "UrbanLine", D("1400")),
-            (3, "SKU-1003", "Худи oversize", "Худи", "StreetMood", D("1700")),
-            (4, "SKU-1004", "Куртка демисезонная", "Верхняя одежда", "StreetMood", D("3200")),
-            (5, "SKU-1005", "Рубашка casual", "Рубашки", "CityWear", D("1100")),
-            (6, "SKU-1006", "Брюки classic", "Брюки", "CityWear", D("1500"))]
-PROMOS = [(1, "Winter Sale", d(2026, 1, 10), d(2026, 1, 31), D("15")),
-          (2, "Weekend Promo", d(2026, 2, 6), d(2026, 2, 8), D("10")),
-          (3, "Spring Start", d(2026, 3, 1), d(2026, 3, 10), D("12"))]
+STORES = [(1, "Север", "Тверь", "Запад", "mall"), (2, "Юг", "Тверь", "Запад", "kiosk"),
+          (3, "Порт", "Сочи", "Юг", "street")]
+# Two products share a name, and one has no cost.
+PRODUCTS = [(1, "A-1", "Шарф", "Аксессуары", "Ладья", D("4")), (2, "A-2", "Шарф", "Аксессуары", "Ладья", D("5")),
+            (3, "B-1", "Плащ", "Верх", "Ладья", D("30")), (4, "B-2", "Зонт", "Верх", "Ладья", None)]
+# Two promotions share a name.
+PROMOS = [(1, "Скидка дня", d(2026, 1, 5), d(2026, 1, 5), D("20")),
+          (2, "Скидка дня", d(2026, 1, 6), d(2026, 1, 6), D("20")),
+          (3, "Финал", d(2026, 1, 15), d(2026, 1, 31), D("10"))]
 # (id, day, store, product, qty, price, promo, same-day stock)
-LINES = [(1, d(2026, 1, 12), 1, 1, 12, "899", 1, 15), (2, d(2026, 1, 12), 1, 2, 5, "2499", 1, 9),
-         (3, d(2026, 1, 13), 2, 1, 8, "899", 1, 10), (4, d(2026, 1, 13), 2, 3, 4, "2990", 1, 5),
-         (5, d(2026, 1, 14), 3, 4, 2, "5490", 1, 3), (6, d(2026, 1, 15), 1, 5, 7, "1890", None, 12),
-         (7, d(2026, 1, 16), 2, 6, 6, "2790", None, 8), (8, d(2026, 2, 7), 1, 3, 6, "3190", 2, 7),
-         (9, d(2026, 2, 7), 2, 2, 3, "2690", 2, 4), (10, d(2026, 2, 8), 3, 1, 10, "990", 2, 11),
-         (11, d(2026, 3, 2), 1, 4, 3, "5690", 3, 6), (12, d(2026, 3, 3), 2, 5, 5, "1990", 3, 9),
-         (13, d(2026, 3, 5), 3, 6, 4, "2890", 3, 5)]
+LINES = [(1, d(2026, 1, 5), 1, 1, 2, "10", 1, 3), (2, d(2026, 1, 5), 2, 2, 1, "10", 2, 20),
+         (3, d(2026, 1, 5), 1, 3, 1, "50", None, 1), (4, d(2026, 1, 20), 3, 3, 3, "45", 3, 2),
+         (5, d(2026, 2, 3), 3, 4, 2, "8", None, 9), (6, d(2026, 2, 3), 1, 1, 4, "10", None, 4)]
 
 
 def model(spark, lines=LINES, stores=STORES, products=PRODUCTS, promos=PROMOS, counts=None):
@@ -54,47 +47,87 @@ def rows(df, *cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def test_promo_effectiveness_example(spark):
-    got = rows(promotions.promo_effectiveness(model(spark)),
-               "promo_name", "sales_rows", "units_sold", "revenue", "avg_sale_price")
-    assert got == [("Winter Sale", 5, 31, D("53415.00"), D("2555.40")),
-                   ("Spring Start", 3, 12, D("38580.00"), D("3523.33")),
-                   ("Weekend Promo", 3, 19, D("37110.00"), D("2290.00")),
-                   ("Без промо", 2, 13, D("29970.00"), D("2340.00"))]
+def test_promotion_reports(spark):
+    m = model(spark)
+    assert rows(promotions.promo_effectiveness(m), "promo_name", "sales_rows", "units_sold", "revenue",
+                "avg_sale_price") == [("Финал", 1, 3, D("135.00"), D("45.00")),
+                                      ("Без промо", 3, 7, D("106.00"), D("22.67")),
+                                      ("Скидка дня", 2, 3, D("30.00"), D("10.00"))]
+    assert rows(promotions.city_promo_revenue(m), "city", "promo_name", "revenue") == [
+        ("Сочи", "Финал", D("135.00")), ("Тверь", "Без промо", D("90.00")),
+        ("Тверь", "Скидка дня", D("30.00")), ("Сочи", "Без промо", D("16.00"))]
 
 
-def test_category_share_and_margin_example(spark):
+def test_category_share_and_margin(spark):
     m = model(spark)
     assert rows(sales.category_revenue_share(m), "category", "revenue_share_pct") == [
-        ("Худи", D("19.55")), ("Брюки", D("17.79")), ("Верхняя одежда", D("17.63")),
-        ("Футболки", D("17.53")), ("Рубашки", D("14.57")), ("Джинсы", D("12.93"))]
-    assert rows(sales.product_margin(m), "sku", "gross_profit", "margin_pct")[:2] == [
-        ("SKU-1003", D("14100.00"), D("45.34")), ("SKU-1006", D("13300.00"), D("47.00"))]
+        ("Верх", D("74.17")), ("Аксессуары", D("25.83"))]
+    assert rows(sales.product_margin(m), "sku", "cost_total", "gross_profit", "margin_pct") == [
+        ("B-2", None, None, None), ("B-1", D("120.00"), D("65.00"), D("35.14")),
+        ("A-1", D("24.00"), D("36.00"), D("60.00")), ("A-2", D("5.00"), D("5.00"), D("50.00"))]
+
+
+def test_store_category_profit(spark):
+    assert rows(sales.store_category_profit(model(spark)), "store_id", "category", "total_qty", "revenue",
+                "gross_profit") == [(3, "Верх", 3, D("135.00"), D("45.00")), (1, "Верх", 1, D("50.00"), D("20.00")),
+                                    (1, "Аксессуары", 2, D("20.00"), D("12.00")),
+                                    (2, "Аксессуары", 1, D("10.00"), D("5.00"))]
 
 
-def test_city_series_example(spark):
+def test_monthly_profit_with_null_price_cost_and_qty(spark):
+    day = d(2026, 1, 5)
+    lines = spark.createDataFrame([(1, day, 1, 1, 2, D("10"), None), (2, day, 1, 1, 7, None, None),
+                                   (3, day, 1, 1, None, D("3"), None), (4, day, 1, 4, 1, D("8"), None)], S.SALES)
+    got = rows(sales.monthly_sales(model(spark).with_sales(lines)), "product_id", "total_qty", "revenue",
+               "gross_profit")
+    # The seven units without a price earn nothing and cost nothing.
+    assert sorted(got) == [(1, 9, D("20.00"), D("12.00")), (4, 1, D("8.00"), None)]
+
+
+def test_city_series(spark):
     m = model(spark)
-    run = rows(rankings.running_revenue(m), "city", "running_revenue")
-    assert [v for c, v in run if c == "Москва"] == [
-        D("23283.00"), D("36513.00"), D("55653.00"), D("72723.00")]
-    delta = rows(rankings.revenue_delta(m), "city", "revenue_delta")
-    assert [v for c, v in delta if c == "Казань"] == [D("10980.00"), D("-1080.00"), D("1660.00")]
+    assert rows(rankings.running_revenue(m), "city", "running_revenue") == [
+        ("Сочи", D("135.00")), ("Сочи", D("151.00")), ("Тверь", D("80.00")), ("Тверь", D("120.00"))]
+    assert rows(rankings.revenue_delta(m), "prev_revenue", "revenue_delta") == [
+        (None, D("135.00")), (D("135.00"), D("-119.00")), (None, D("80.00")), (D("80.00"), D("-40.00"))]
     assert rows(sales.avg_receipt_by_city(m), "city", "avg_receipt") == [
-        ("Москва", D("14544.60")), ("Санкт-Петербург", D("10782.40")), ("Казань", D("10813.33"))]
+        ("Сочи", D("75.50")), ("Тверь", D("30.00"))]
+    assert rows(rankings.top_products_by_city(m, 1), "city", "product_name", "revenue") == [
+        ("Сочи", "Плащ", D("135.00")), ("Тверь", "Шарф", D("70.00"))]
 
 
-def test_low_stock_high_sales_uses_largest_stock(spark):
-    got = rows(inventory.low_stock_high_sales(model(spark)),
-               "city", "sku", "sold_qty", "current_stock")
-    assert got == [("Москва", "SKU-1001", 12, 15), ("Казань", "SKU-1001", 10, 11),
-                   ("Санкт-Петербург", "SKU-1001", 8, 10)]
+def test_stock_reports(spark):
+    m = model(spark)
+    assert rows(inventory.low_stock_products(m, 4), "city", "sku", "stock_qty") == [
+        ("Тверь", "B-1", 1), ("Тверь", "A-1", 3), ("Сочи", "B-1", 2), ("Тверь", "A-1", 4)]
+    assert rows(inventory.low_stock_on_date(m, 3, d(2026, 1, 5)), "store_name", "sku", "stock_qty") == [
+        ("Север", "B-1", 1), ("Север", "A-1", 3)]
+    # The largest count of the two days is reported.
+    assert rows(inventory.low_stock_high_sales(m, min_sold=5, max_stock=4), "city", "sku", "sold_qty",
+                "current_stock") == [("Тверь", "A-1", 6, 4)]
+    assert rows(inventory.oversold_stock(m), "store_id", "product_id", "sold_qty", "stock_qty") == [(3, 3, 3, 2)]
+
+
+def test_checks_find_the_rows_that_break_a_rule(spark):
+    day = d(2026, 1, 5)
+    # Made-up faults: unknown store, unknown product, no units, negative price, no day, free gift (valid).
+    lines = [(1, day, 9, 1, 1, "1", None, 0), (2, day, 1, 9, 1, "1", None, 0), (3, day, 1, 1, 0, "1", None, 0),
+             (4, day, 1, 1, 1, "-1", None, 0), (5, None, 1, 1, 1, "1", None, 0), (6, day, 1, 1, 1, "0", None, 0)]
+    promos = [*PROMOS, (4, "Назад", d(2026, 2, 2), d(2026, 2, 1), D("5"))]
+    m = model(spark, lines=lines, promos=promos, counts=[])
+    assert sorted(rows(quality.orphan_sales(m), "sale_id")) == [(1,), (2,)]
+    assert rows(quality.invalid_promo_dates(m), "promo_id") == [(4,)]
+    assert sorted(rows(quality.invalid_sale_values(m), "sale_id")) == [(3,), (4,)]
+    assert sorted(rows(quality.check_violations(m), "rule", "row_id")) == [
+        ("dates_ordered", 4), ("price_nonnegative", 4), ("qty_positive", 3)]
+    assert sorted(rows(quality.null_violations(m), "table_name", "row_id")) == [("products", 4), ("retail_sales", 5)]
 
 
 def test_store_revenue_range_ends_and_null_argument(spark):
     m = model(spark)
-    got = rows(sales.store_revenue(m, 1, d(2026, 1, 12), d(2026, 3, 2)), "sale_dt", "revenue")
-    assert got == [(d(2026, 1, 12), D("23283.00")), (d(2026, 1, 15), D("13230.00")),
-                   (d(2026, 2, 7), D("19140.00")), (d(2026, 3, 2), D("17070.00"))]
+    assert rows(sales.store_revenue(m, 1, d(2026, 1, 5), d(2026, 2, 3)), "sale_dt", "revenue") == [
+        (d(2026, 1, 5), D("70.00")), (d(2026, 2, 3), D("40.00"))]
+    assert sales.store_revenue(m, 1, d(2026, 1, 6), d(2026, 2, 2)).count() == 0
     assert sales.store_revenue(m, None).count() == 0
     assert sales.store_revenue(m, 1, d(2026, 3, 1), d(2026, 1, 1)).count() == 0
 
@@ -123,12 +156,12 @@ def test_rank_ties_keep_rows_and_dense_rank(spark):
 
 
 def test_replayed_rows_count_once_and_value_repeats_are_flagged(spark):
-    lines = LINES + [LINES[0]] + [(99, d(2026, 1, 12), 1, 1, 13, "899", 1, 15)]
+    lines = LINES + [LINES[0]] + [(99, d(2026, 1, 5), 1, 1, 5, "10", 1, 3)]
     counts = [(i, day, st, pr, stock) for i, day, st, pr, _, _, _, stock in LINES]
     m = model(spark, lines=lines, counts=counts)
     daily = {(r["sale_dt"], r["store_id"]): r["total_qty"]
              for r in sales.daily_store_sales(m).collect()}
-    assert daily[(d(2026, 1, 12), 1)] == 12 + 5 + 13
+    assert daily[(d(2026, 1, 5), 1)] == 2 + 1 + 5
     dup = rows(quality.duplicate_sales(m), "store_id", "product_id", "cnt")
     assert dup == [(1, 1, 2)]
     keys = rows(quality.key_violations(m), "table_name", "rule", "row_id")
@@ -145,14 +178,14 @@ def test_oversold_counts_pairs(spark):
 
 
 def test_promotions_group_by_name_and_unknown_ids_go_to_default(spark):
-    promos = PROMOS + [(4, "Winter Sale", d(2026, 1, 1), d(2026, 1, 2), D("5")),
+    promos = PROMOS + [(4, "Финал", d(2026, 1, 1), d(2026, 1, 2), D("5")),
                        (5, "Без промо", d(2026, 1, 1), d(2026, 1, 2), D("5"))]
-    lines = [(1, d(2026, 1, 1), 1, 1, 1, "10", 1, 0), (2, d(2026, 1, 1), 1, 1, 1, "20", 4, 0),
+    lines = [(1, d(2026, 1, 1), 1, 1, 1, "10", 3, 0), (2, d(2026, 1, 1), 1, 1, 1, "20", 4, 0),
              (3, d(2026, 1, 1), 1, 1, 1, "30", 5, 0), (4, d(2026, 1, 1), 1, 1, 1, "40", 77, 0),
              (5, d(2026, 1, 1), 1, 1, 1, "50", None, 0)]
     m = model(spark, lines=lines, promos=promos)
     got = dict(rows(promotions.promo_revenue(m), "promo_name", "revenue"))
-    assert got == {"Winter Sale": D("30.00"), "Без промо": D("120.00")}
+    assert got == {"Финал": D("30.00"), "Без промо": D("120.00")}
     fk = rows(quality.foreign_key_violations(m), "rule", "row_id")
     assert fk == [("fk_promo_id", 4)]
 
@@ -193,10 +226,14 @@ def test_null_sale_date_forms_its_own_group(spark):
 
 
 def test_revenue_totals_agree_on_clean_tables(spark):
-    from storeledger.operators.reconciliation import revenue_reconciliation
     totals = {r["report_name"]: r["total_revenue"] for r in
-              revenue_reconciliation(model(spark)).collect()}
-    assert set(totals.values()) == {D("159075.00")}
+              reconciliation.revenue_reconciliation(model(spark)).collect()}
+    assert set(totals.values()) == {D("271.00")}
+    # A report that loses a line no longer agrees with the others.
+    wrong = {**reconciliation.REPORTS, "monthly_sales": lambda t: sales.monthly_sales(t).where("product_id != 4")}
+    found = {r["report_name"]: r["total_revenue"] for r in
+             reconciliation.revenue_reconciliation(model(spark), wrong).collect()}
+    assert found["monthly_sales"] == D("255.00") and found["daily_store_sales"] == D("271.00")
     m = model(spark)
     last_running = {}
     for r in rankings.running_revenue(m).collect():
@@ -210,9 +247,9 @@ def test_conform_table_casts_text_and_rejects_bad_values(spark):
     from storeledger.sources.tables import conform_table
     text = "promo_id string, promo_name string, start_dt string, end_dt string, " \
            "discount_pct string, extra string"
-    ok = spark.createDataFrame([("1", "Winter Sale", "2026-01-10", "2026-01-31", "15", "x")], text)
+    ok = spark.createDataFrame([("1", "Финал", "2026-01-15", "2026-01-31", "10", "x")], text)
     row = conform_table(ok, "promotions").first()
-    assert row == (1, "Winter Sale", d(2026, 1, 10), d(2026, 1, 31), D("15.00"))
+    assert row == (1, "Финал", d(2026, 1, 15), d(2026, 1, 31), D("10.00"))
     assert conform_table(ok, "promotions").schema == S.PROMOTIONS
     bad = spark.createDataFrame([("2", "Bad", "2026-02-30", "2026-03-01", "5", "x")], text)
     with pytest.raises(PySparkException):
@@ -253,4 +290,4 @@ def test_promo_uplift_against_same_pairs(spark):
     got = rows(promotions.promo_uplift(model(spark, lines=lines)),
                "promo_name", "promo_lines", "promo_units", "base_lines", "base_units",
                "uplift_pct")
-    assert got == [("Winter Sale", 2, 8, 2, 4, D("100.00"))]
+    assert got == [("Скидка дня", 2, 8, 2, 4, D("100.00"))]

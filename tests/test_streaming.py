@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from storeledger.operators import inventory, promotions, quality, rankings, sales
+from storeledger.operators import inventory, quality, sales
 from storeledger.plans import intake as intake_jobs
+from storeledger.plans import reports
 from storeledger.sources import schemas as S
 from storeledger.sources.tables import read_tables
 from storeledger.streaming import checks, core
@@ -46,22 +47,51 @@ def stage(files: list[str], landing: str) -> None:
         os.rename(f, os.path.join(landing, os.path.basename(f)))
 
 
-@pytest.mark.parametrize("name,sql", [
-    ("stream_daily_store_sales", sales.DAILY_STORE_SALES_SQL),
-    ("stream_monthly_sales", sales.MONTHLY_SALES_SQL),
-    ("stream_promo_effectiveness", promotions.PROMO_EFFECTIVENESS_SQL),
-    ("stream_running_revenue", rankings.RUNNING_REVENUE_SQL),
-    ("stream_avg_receipt_by_city", sales.AVG_RECEIPT_BY_CITY_SQL),
-    ("stream_top_products_by_city", rankings.TOP_PRODUCTS_BY_CITY_SQL),
-    ("stream_oversold_stock", inventory.OVERSOLD_STOCK_SQL),
-    ("stream_low_stock_alerts", inventory.LOW_STOCK_PRODUCTS_SQL),
-    ("stream_duplicate_sales", quality.DUPLICATE_SALES_SQL),
-    ("stream_sales_violations", checks.STREAM_SALES_VIOLATIONS_SQL),
-    ("stream_ingest_sales_intake", checks.STREAM_INGEST_SALES_INTAKE_SQL),
-])
-def test_drained_stream_matches_sql(spark, name, sql):
-    df = getattr(streams, name)(spark, small_dir())
-    assert_same_rows(df, duck(small_dir()), sql)
+REPORTS = ["daily_store_sales", "monthly_sales", "promo_effectiveness", "running_revenue",
+           "avg_receipt_by_city", "top_products_by_city", "oversold_stock", "duplicate_sales"]
+
+
+def expected(spark, name, folder):
+    if name == "low_stock_alerts":
+        return reports.low_stock_products(spark, folder)
+    if name == "sales_violations":
+        return quality.all_violations(read_tables(spark, folder)).where(
+            "table_name = 'retail_sales' and rule not like 'max_length%'").distinct()
+    return getattr(reports, name)(spark, folder)
+
+
+@pytest.mark.parametrize("name", [*REPORTS, "low_stock_alerts", "sales_violations"])
+def test_drained_stream_equals_the_batch_report(spark, name):
+    df = getattr(streams, f"stream_{name}")(spark, small_dir())
+    assert_same_frames(df, expected(spark, name, small_dir()))
+
+
+@pytest.fixture(scope="module")
+def folder_tables(tmp_path_factory):
+    """The small tables again, the large ones as folders of three files."""
+    folder = tmp_path_factory.mktemp("folders")
+    for name in os.listdir(small_dir()):
+        source = os.path.join(small_dir(), name)
+        if name in ("retail_sales.parquet", "inventory_snapshots.parquet", "sales_intake.parquet"):
+            table = pq.read_table(source)
+            (folder / name).mkdir()
+            for i in range(3):
+                # Every third row, so that delivery batches are spread over the files.
+                pq.write_table(table.take(list(range(i, len(table), 3))), folder / name / f"part-{i}.parquet")
+        else:
+            os.symlink(source, folder / name)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [*REPORTS, "low_stock_alerts", "sales_violations", "ingest_sales_intake"])
+def test_stream_reads_tables_stored_as_folders(spark, folder_tables, name):
+    stream = getattr(streams, f"stream_{name}")
+    assert_same_frames(stream(spark, folder_tables), stream(spark, small_dir()))
+
+
+def test_ingested_lines_match_sql(spark):
+    assert_same_rows(streams.stream_ingest_sales_intake(spark, small_dir()), duck(small_dir()),
+                     checks.STREAM_INGEST_SALES_INTAKE_SQL)
 
 
 def run_daily(spark, landing, out, ckpt):
@@ -88,13 +118,13 @@ def test_restart_counts_each_line_once(spark, scratch):
     run_daily(spark, landing, out, ckpt)
     run_daily(spark, landing, out, ckpt)  # nothing new: same result
 
-    expected = sales.daily_store_sales(read_tables(spark, small_dir()))
-    assert_same_frames(spark.read.parquet(out), expected)
+    wanted = sales.daily_store_sales(read_tables(spark, small_dir()))
+    assert_same_frames(spark.read.parquet(out), wanted)
 
 
 def test_oversold_any_arrival_order(spark, scratch):
     dims = read_tables(spark, small_dir())
-    expected = inventory.oversold_stock(dims)
+    wanted = inventory.oversold_stock(dims)
     for first in ("retail_sales", "inventory_snapshots"):
         run = os.path.join(scratch, first)
         sales_in, counts_in = os.path.join(run, "sales"), os.path.join(run, "counts")
@@ -110,7 +140,7 @@ def test_oversold_any_arrival_order(spark, scratch):
                 core.read_stream(spark, sales_in, S.SALES),
                 core.read_stream(spark, counts_in, S.INVENTORY_SNAPSHOTS))
             core.run_to_end(core.publish_complete(agg, finish, out, ckpt))
-        assert_same_frames(spark.read.parquet(out), expected)
+        assert_same_frames(spark.read.parquet(out), wanted)
 
 
 def test_intake_stream_restart_appends_once(spark, scratch):
@@ -125,7 +155,7 @@ def test_intake_stream_restart_appends_once(spark, scratch):
 
     def run():
         stream = core.read_stream(spark, landing, S.SALES_INTAKE, max_files_per_trigger=1)
-        core.run_to_end(checks.ingest_intake_batches(stream, tables, warehouse, ckpt))
+        checks.ingest_intake_batches(stream, tables, warehouse, ckpt)
 
     stage(files[:1], landing)
     run()
@@ -137,20 +167,3 @@ def test_intake_stream_restart_appends_once(spark, scratch):
     stored = intake_jobs.read_stored_sales(spark, warehouse)
     assert stored.select("sale_id").distinct().count() == stored.count() - \
         tables.sales.count() + tables.sales.select("sale_id").distinct().count()
-
-
-def test_map_side_collapse_keeps_one_copy_per_row(spark):
-    from pyspark.sql import functions as F
-    base = spark.read.parquet(os.path.join(small_dir(), "retail_sales.parquet"))
-    # Made-up flood of copies: every row of the first 50 sale_ids delivered 40 more times.
-    hot = (base.filter(F.col("sale_id") <= 50)
-           .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("_copy"))
-    rows = base.unionByName(hot).repartition(4)
-    collapsed = sr.collapse_batch_copies(rows)
-    assert collapsed.schema == rows.schema
-    assert collapsed.count() <= rows.count() - 1000
-    assert_same_frames(collapsed.distinct(), rows.distinct())
-    # Downstream of the collapse the report is unchanged.
-    dims = read_tables(spark, small_dir())
-    agg, finish = sr.daily_store_sales(sr.collapse_batch_copies(rows), dims)
-    assert_same_frames(finish(agg), sales.daily_store_sales(dims).select(*finish(agg).columns))
