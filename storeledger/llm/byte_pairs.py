@@ -26,7 +26,7 @@ SHORT_WORD = 48
 MAX_CHUNKS = 500_000
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The character that stands for each byte in the vocabulary file.
 
     Printable Latin-1 characters stand for themselves, the others are numbered from 256 on.
@@ -43,7 +43,7 @@ class BytePairs:
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
         vocab, merges = data["model"]["vocab"], data["model"]["merges"]
-        as_byte = _byte_characters()
+        as_byte = byte_characters()
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.specials = regex.compile("|".join(
             regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) or r"(?!)")

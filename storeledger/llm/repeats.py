@@ -160,7 +160,8 @@ def _texts_left(words: WordSlice, lists: pa.Array) -> tuple[list[str], np.ndarra
 
 def _repeated_anchors(docs: DataFrame) -> DataFrame:
     every = stored(docs.mapInArrow(_list_stretches, STRETCH), "stretches")
-    anchors = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored first, so that the join deals out its rows by itself and can split a frequent anchor.
+    anchors = stored(every.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     return stored(every.join(anchors, "anchor", "left_semi"), "repeated_anchors")
 
 

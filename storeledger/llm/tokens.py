@@ -7,17 +7,23 @@ it, so the ids of a text are those of its words in a row.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from storeledger.llm.byte_pairs import byte_characters
+
 # Distinct words a worker keeps encoded; the table is emptied when it is full.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 # Python's split() also cuts at these, the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
+BYTE_CHARACTERS = {byte: char for char, byte in byte_characters().items()}
+
 
 def default_tokenizer(name: str) -> str:
     """A file of the folder that the environment variable TOKENIZER_DIR names."""
@@ -37,6 +43,34 @@ def vocabulary_size(path: str) -> int:
     return _loaded(path)[0].get_vocab_size(with_added_tokens=True)
 
 
+def _learn(words: set[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
+    """Add words to the table.
+
+    The tokenizer lowers letters (a final sigma like any other) and cuts
+    between letters and punctuation. Letters, with or without a closing mark,
+    can therefore go straight to the merge model, in the characters that stand
+    for bytes there, which is far faster than a whole encoding of one word.
+    """
+    marks = {mark: array("I", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,"}
+    merge, others = tokenizer.model.tokenize, []
+    for word in words:
+        end = marks.get(word[-1], b"")
+        core = word[:-1] if end else word
+        lower = core.lower()
+        if core.isascii():
+            plain = lower if core.isalpha() else ""
+        elif core.isalpha() and lower.isalpha() and "Σ" not in core and is_normalized("NFC", core):
+            plain = lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        else:
+            plain = ""
+        if plain:
+            known[word] = array("I", [token.id for token in merge(plain)]).tobytes() + end
+        else:
+            others.append(word)
+    for word, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        known[word] = array("I", found.ids).tobytes()
+
+
 def encode_texts(texts: pa.Array, path: str) -> list[np.ndarray]:
     """Ids (unsigned 32-bit) of each text; a null text counts as empty."""
     tokenizer, known = _loaded(path)
@@ -46,9 +80,7 @@ def encode_texts(texts: pa.Array, path: str) -> list[np.ndarray]:
         split = [None if any(c in text for c in SEPARATORS) else text.split() for text in part]
         if len(known) > MAX_WORDS:
             known.clear()
-        new = list(set().union(*filter(None, split)) - known.keys())
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
+        _learn(set().union(*filter(None, split)) - known.keys(), tokenizer, known)
         for text, words in zip(part, split):
             out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
                        if words is not None else
