@@ -26,8 +26,9 @@ class BitRank:
 class FMIndex:
     """Counts how often short patterns occur in a sequence of numbers from 0 to ``alphabet`` - 1.
 
-    Suffixes are sorted by their first ``depth`` symbols only, which is enough
-    to search patterns of up to ``depth`` symbols. ``depth`` is a power of two.
+    The sequence must begin with a symbol that no pattern holds. Suffixes are
+    sorted by their first ``depth`` symbols only, which is enough to search
+    patterns of up to ``depth`` symbols. ``depth`` is a power of two.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int, depth: int = 8):
