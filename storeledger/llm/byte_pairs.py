@@ -53,6 +53,7 @@ class BytePairs:
             self.bytes[i] = bytes(as_byte[c] for c in token)
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
+        self.table = pa.array(self.bytes, pa.large_binary())
         self.first = np.zeros(256, np.int32)
         for char, byte in as_byte.items():
             self.first[byte] = vocab[char]
@@ -188,16 +189,30 @@ def _loaded(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _ids(texts: pa.Array, path: str) -> pa.ListArray:
+    pairs, packed = _loaded(path), []
+    for first in range(0, len(texts), 500):
+        packed += pairs.encode([t or "" for t in texts.slice(first, 500).to_pylist()])
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+
+def _texts(ids: pa.ListArray, path: str) -> pa.Array:
+    """Each list's tokens are looked up at once and lie one after another in memory."""
+    found = _loaded(path).table.take(ids.flatten())
+    starts = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
+    raw = memoryview(found.buffers()[2] or b"")
+    bounds = starts[np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))].tolist()
+    return pa.array([str(raw[a:b], "utf-8", "replace") if valid else None for a, b, valid in zip(
+        bounds[:-1], bounds[1:], ids.is_valid().to_pylist())], pa.string())
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids of a text; a null or empty text has none. ``path`` is read by the executors."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        pairs, packed = _loaded(path), []
-        for first in range(0, len(texts), 500):
-            packed += pairs.encode([t or "" for t in texts.slice(first, 500).to_pylist()])
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        return _ids(texts, path)
 
     return ids(text)
 
@@ -206,9 +221,16 @@ def decode(ids: Column, path: str) -> Column:
     """Text of an array of token ids; bytes that are not UTF-8 become U+FFFD. Null ids give null."""
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        table = _loaded(path).bytes
-        return pa.array([None if not held.is_valid else b"".join(
-            [table[i] for i in held.values.to_numpy(zero_copy_only=False)]).decode("utf-8", "replace")
-            for held in arrays], pa.string())
+        return _texts(arrays, path)
 
     return text(ids)
+
+
+def encode_and_decode(text: Column, path: str) -> Column:
+    """``ids`` of a text and the ``decoded`` text of those ids, without encoding it once for each."""
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, path)
+        return pa.StructArray.from_arrays([ids, _texts(ids, path)], ["ids", "decoded"])
+
+    return both(text)

@@ -53,12 +53,11 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
-    path = default_tokenizer("byte_bpe_50k.json")
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                       F.sha2(byte_pairs.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+    both = byte_pairs.encode_and_decode(F.col("text"), default_tokenizer("byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", both.alias("both"))
+    return docs.select("doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("both.ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
