@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from storeledger.sources.schemas import MONEY
 from storeledger.sources.tables import RetailTables
 
+# Folder column of the month layout for each table's day.
+MONTH_COLUMNS = {"sale_dt": "sale_month", "snapshot_dt": "snapshot_month"}
+
 
 def sale_lines(tables: RetailTables, columns: list[str], where: Column | None = None) -> DataFrame:
     """Distinct sale lines restricted to ``columns`` (plus sale_id).
@@ -34,6 +37,19 @@ def sale_lines(tables: RetailTables, columns: list[str], where: Column | None =
     return df
 
 
+def on_days(table: DataFrame, day: str, first, last) -> Column:
+    """Rows of ``table`` whose ``day`` lies from ``first`` to ``last``, both included.
+
+    A table stored by month has a column for it. The condition then names the
+    months too, so that Spark opens only their folders.
+    """
+    where = F.col(day).between(F.lit(first), F.lit(last))
+    month = MONTH_COLUMNS[day]
+    if month in table.columns:
+        where &= F.col(month).between(*[F.trunc(F.lit(d).cast("date"), "month") for d in (first, last)])
+    return where
+
+
 def id_totals(tables: RetailTables, keys: list[str], where: Column | None = None) -> DataFrame:
     """Totals of distinct sale lines per combination of ids, before any dimension is joined.
 

@@ -20,7 +20,7 @@ from storeledger.functions.measures import (
     exact_mean, line_profit, line_revenue, money_sum, percentage, units_sum,
 )
 from storeledger.operators.lines import (
-    id_totals, none_if_any_null, products_of, sale_lines, stores_of,
+    id_totals, none_if_any_null, on_days, products_of, sale_lines, stores_of,
 )
 from storeledger.sources.schemas import MONEY
 from storeledger.sources.tables import RetailTables
@@ -89,8 +89,7 @@ def store_revenue(tables: RetailTables, store_id: int | None = 1,
     without sales are absent; a null argument or a reversed range gives no
     rows.
     """
-    where = (F.col("store_id") == F.lit(store_id)) & F.col("sale_dt").between(
-        F.lit(date_from), F.lit(date_to))
+    where = (F.col("store_id") == F.lit(store_id)) & on_days(tables.sales, "sale_dt", date_from, date_to)
     lines = none_if_any_null(
         sale_lines(tables, ["sale_dt", "store_id", "qty", "sale_price"], where),
         store_id, date_from, date_to)
@@ -107,7 +106,7 @@ def store_revenue_all_stores(tables: RetailTables,
                              date_from: dt.date | None = DEFAULT_STORE_RANGE[0],
                              date_to: dt.date | None = DEFAULT_STORE_RANGE[1]) -> DataFrame:
     """store_revenue for every store at once: revenue per store and day."""
-    where = F.col("sale_dt").between(F.lit(date_from), F.lit(date_to))
+    where = on_days(tables.sales, "sale_dt", date_from, date_to)
     lines = none_if_any_null(
         sale_lines(tables, ["sale_dt", "store_id", "qty", "sale_price"], where),
         date_from, date_to)
@@ -118,7 +117,7 @@ def store_category_profit(tables: RetailTables,
                           date_from: dt.date | None = DEFAULT_RANGE[0],
                           date_to: dt.date | None = DEFAULT_RANGE[1]) -> DataFrame:
     """Units, revenue and gross profit per store and category over a date range."""
-    where = F.col("sale_dt").between(F.lit(date_from), F.lit(date_to))
+    where = on_days(tables.sales, "sale_dt", date_from, date_to)
     lines = none_if_any_null(
         sale_lines(tables, ["sale_dt", "store_id", "product_id", "qty", "sale_price"], where),
         date_from, date_to)
@@ -185,7 +184,3 @@ def avg_receipt_by_city(tables: RetailTables) -> DataFrame:
     return (agg.select("city", "sales_rows", "revenue",
                        exact_mean("revenue", "_n").alias("avg_receipt"))
             .orderBy(F.desc_nulls_first("revenue"), "city"))
-
-
-# Independent statements of the reports above in DuckDB SQL, over views named
-# after the raw tables. Used to test the Spark plans.

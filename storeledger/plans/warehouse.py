@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from storeledger.operators import inventory, promotions, quality, rankings, sales
 from storeledger.operators.lines import sale_lines
@@ -120,11 +122,26 @@ def write_clustered_sales(tables: RetailTables, warehouse: str) -> str:
     return sales_path
 
 
+def _read_by_month(spark: SparkSession, path: str, table: str, month: str) -> DataFrame:
+    schema = StructType([*S.SCHEMAS[table].fields, StructField(month, DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_clustered_sales(spark: SparkSession, path: str) -> DataFrame:
     """The clustered sales table; a filter on sale_month prunes whole folders."""
-    return spark.read.parquet(path).select(
-        *[F.col(f.name).cast(f.dataType) for f in S.SALES.fields],
-        F.col("sale_month").cast("date"))
+    return _read_by_month(spark, path, "sales", "sale_month")
+
+
+def with_clustered_facts(spark: SparkSession, tables: RetailTables, warehouse: str) -> RetailTables:
+    """``tables`` with sales and stock counts read from what ``write_clustered_sales`` stored.
+
+    Reports over a range of dates then open the folders of its months alone.
+    """
+    return replace(
+        tables, sales=read_clustered_sales(spark, os.path.join(warehouse, "sales_by_month")),
+        inventory_snapshots=_read_by_month(
+            spark, os.path.join(warehouse, "inventory_snapshots_by_month"),
+            "inventory_snapshots", "snapshot_month"))
 
 
 # ----------------------------------------------------- monthly summary

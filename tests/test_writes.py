@@ -199,3 +199,17 @@ def test_interrupted_append_then_new_intake_applies_batches_once(spark, scratch)
     intake_jobs.append_sales_batches(spark, t, intake, stopped)
     assert_same_frames(intake_jobs.read_stored_sales(spark, stopped),
                        intake_jobs.read_stored_sales(spark, done))
+
+
+def test_date_reports_open_only_their_months(spark, scratch):
+    raw = read_tables(spark, os.path.join(data_root(), "sf0.001"))
+    wh.write_clustered_sales(raw, scratch)
+    by_month = wh.with_clustered_facts(spark, raw, scratch)
+    for report, column in [(sales.store_revenue, "sale_month"), (sales.store_revenue_all_stores, "sale_month"),
+                           (sales.store_category_profit, "sale_month"),
+                           (inventory.low_stock_on_date, "snapshot_month")]:
+        found = report(by_month)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert f"PartitionFilters: [isnotnull({column}" in plan
+        assert_same_frames(found, report(raw))
+    assert sales.store_revenue_all_stores(by_month, None, None).isEmpty()
