@@ -38,8 +38,7 @@ def score_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document by a model fitted on four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"),
                        toxicity.score_toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.groups import stored
+
 # Cyrillic and Greek letters that look like Latin ones, then the Latin letters.
 LOOKALIKES = ("аеорсухіјѕԁһкмтвнАЕОРСУХІЈЅКМТВНαεορυικντ",
               "aeopcyxijsdhkmtbnaeopcyxijskmtbnaeopuikvt")
@@ -69,9 +70,8 @@ def features(text: str, words: ahocorasick.Automaton) -> tuple[float, float]:
         if (start == 0 or not folded[start - 1].isalpha()) and (
                 end == len(folded) or not folded[end].isalpha()):
             hits.append((start, end, weight))
-    excused = [(start, end) for start, end, weight in hits if not weight]
-    total = sum(weight for start, end, weight in hits if weight and not any(
-        a <= start and end <= b for a, b in excused))
+    excused = {place for start, end, weight in hits if not weight for place in range(start, end)}
+    total = sum(weight for start, _, weight in hits if start not in excused)
     return total / (1 + total), math.log1p(100 * total / len(text))
 
 
@@ -99,44 +99,63 @@ def _words_in_place(text: Column) -> Column:
     return places(text)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, min_precision: float = 0.8,
+def _both_features(text: Column, model: ToxicityModel) -> Column:
+    @F.arrow_udf("array<double>")
+    def both(texts: pa.Array) -> pa.Array:
+        words = model.automaton()
+        return pa.array([features(text.as_py() or "", words) for text in texts], pa.list_(pa.float64()))
+    return both(text)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Texts of about ``max_rows`` labelled documents, stored.
+
+    The rows are chosen among the labels, so that few enough are left to send
+    to all tasks, and the texts are never shuffled.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().groupBy(
+        "doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, max_rows / max(labels.count(), 1))
+    chosen = labels.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < F.lit(int(share * (1 << 53))))
+    return stored(docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("text").alias("row"), "text", "toxic"), "labelled_sample")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_precision: float = 0.8,
                  min_share: float = 0.005, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
-    """Learn a model from rows of (text, toxic 0/1).
+    """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
 
-    The fit uses a sample of about ``max_rows`` rows, chosen by a hash of the
-    text and so the same in every run. A word enters the lexicon if at least
+    The fit uses about ``max_rows`` labelled documents, chosen by a hash of
+    doc_id and so the same in every run. A word enters the lexicon if at least
     ``min_precision`` of the texts with it are toxic, and if those are at least
     four and ``min_share`` of the toxic texts. A word between the same two
     neighbours counts once, so that many copies of one text weigh no more than
-    the text itself. Rows with a null label or text are left out; without toxic
-    rows the lexicon is empty.
+    the text itself. Null labels and texts are left out, a document labelled
+    both ways counts as toxic, and without toxic rows the lexicon is empty.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    keep = min(1.0, max_rows / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(keep * 1_000_000))
-    places = sample.select(F.xxhash64("text").alias("row"), "toxic",
-                           F.explode(_words_in_place(F.col("text"))).alias("place"))
+    sample = _sample(docs, labels, max_rows)
+    places = sample.select("row", "toxic", F.explode(_words_in_place(F.col("text"))).alias("place"))
     once = places.groupBy("place").agg(F.min("row").alias("row"), F.max("toxic").alias("toxic"))
-    counts = once.groupBy(F.split_part("place", F.lit(" "), F.lit(2)).alias("word")).agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("row"))).alias("bad"),
-        F.count_distinct(F.when(F.col("toxic") == 0, F.col("row"))).alias("good"))
-    texts = sample.toPandas()
-    toxic = int(texts.toxic.sum())
-    chosen = counts.where((F.col("bad") >= max(4, min_share * toxic))
+    by_text = once.groupBy(F.split_part("place", F.lit(" "), F.lit(2)).alias("word"), "row").agg(
+        F.max("toxic").alias("most"), F.min("toxic").alias("least"))
+    counts = by_text.groupBy("word").agg(F.count_if(F.col("most") == 1).alias("bad"),
+                                         F.count_if(F.col("least") == 0).alias("good"))
+    size = sample.agg(F.count("*").alias("texts"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    chosen = counts.where((F.col("bad") >= max(4, min_share * size.toxic))
                           & (F.col("bad") >= min_precision * (F.col("bad") + F.col("good")))).collect()
-    prior = math.log((toxic + 0.5) / (len(texts) - toxic + 0.5))
+    prior = math.log((size.toxic + 0.5) / (size.texts - size.toxic + 0.5))
     weights = {row.word: math.log((row.bad + 0.5) / (row.good + 0.5)) - prior for row in chosen}
     model = ToxicityModel(weights, tuple(exceptions))
-    return ToxicityModel(weights, model.exceptions, _fit_curve(texts, model))
+    found = sample.select("toxic", _both_features(F.col("text"), model).alias("features")).toPandas()
+    if not len(found):
+        return model
+    return ToxicityModel(weights, model.exceptions, _fit_curve(
+        np.stack(found.features.to_numpy()), found.toxic.to_numpy(float)))
 
 
-def _fit_curve(texts: pd.DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
+def _fit_curve(found: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression on the two features, by Newton steps with a small ridge."""
-    if not len(texts):
-        return model.curve
-    words = model.automaton()
-    x = np.array([(1.0, *features(text, words)) for text in texts.text])
-    y = texts.toxic.to_numpy(float)
+    x = np.column_stack((np.ones(len(found)), found))
     beta = np.zeros(3)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
