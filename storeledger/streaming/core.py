@@ -3,23 +3,38 @@
 Sale lines arrive as Parquet files in a folder. Replayed sale_ids are
 dropped with ``dropDuplicates`` keyed by sale_id; its state lives in the
 state store (RocksDB in the recommended settings), spread over shuffle
-partitions by sale_id. Reports are kept as streaming aggregates in
-``complete`` mode, so a late line updates its own group whenever it
-arrives, and each micro-batch publishes the finished report (rounded means,
-ranks, running totals) by overwriting the output folder. Progress and state
-are in the checkpoint folder, so a stopped query resumes where it stopped
-and a re-run micro-batch rewrites the same output.
+partitions by sale_id. Reports are kept as streaming aggregates, so a late
+line updates its own group whenever it arrives. A report of few groups is
+published whole by each micro-batch (rounded means, ranks, running totals). Of
+a report with many groups, a micro-batch stores only those that it changed.
+Progress and state are in the checkpoint folder, so a stopped query resumes
+where it stopped and a re-run micro-batch rewrites the same output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+@dataclass(frozen=True)
+class KeptReport:
+    """A streaming aggregate and the function that turns its groups into the finished report.
+
+    ``keys`` names the columns that tell groups apart, where there are so many
+    groups that only changed ones should be stored.
+    """
+
+    aggregate: DataFrame
+    finish: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...] = ()
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of a table stored at ``path``, as one file or as a folder."""
@@ -51,6 +66,43 @@ def publish_complete(aggregate: DataFrame, finish: Callable[[DataFrame], DataFra
     return writer.start()
 
 
+def store_changes(aggregate: DataFrame, out_path: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Keep ``aggregate`` in update mode; each micro-batch stores the groups that it changed.
+
+    A micro-batch has a folder of its own, which a rerun writes again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/micro_batch={batch_id}")
+
+    writer = (aggregate.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def latest_groups(spark: SparkSession, out_path: str, keys: tuple[str, ...]) -> DataFrame:
+    """Every group that ``store_changes`` has stored, as the last micro-batch with it left it."""
+    rows = spark.read.parquet(out_path)
+    values = [c for c in rows.columns if c not in (*keys, "micro_batch")]
+    last = F.max_by(F.struct(*values), "micro_batch").alias("last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
+
+
+def drain(report: KeptReport, folder: str) -> DataFrame:
+    """Bring ``report`` up to date with all that has arrived, and return it.
+
+    ``folder`` holds its output and progress; a later call goes on from there.
+    """
+    out, checkpoint = f"{folder}/out", f"{folder}/checkpoint"
+    spark = report.aggregate.sparkSession
+    if report.keys:
+        run_to_end(store_changes(report.aggregate, out, checkpoint))
+        return report.finish(latest_groups(spark, out, report.keys))
+    run_to_end(publish_complete(report.aggregate, report.finish, out, checkpoint))
+    return spark.read.parquet(out)
+
+
 def append_files(rows: DataFrame, out_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Append stream rows to Parquet files exactly once (the file sink logs commits)."""

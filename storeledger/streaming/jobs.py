@@ -29,12 +29,8 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.read_stream(spark, f"{tables_dir}/inventory_snapshots.parquet", S.INVENTORY_SNAPSHOTS)
 
 
-def _publish(spark: SparkSession, name: str, plan) -> DataFrame:
-    run = new_run_dir(spark, name)
-    out = os.path.join(run, "out")
-    aggregate, finish = plan
-    core.run_to_end(core.publish_complete(aggregate, finish, out, os.path.join(run, "checkpoint")))
-    return spark.read.parquet(out)
+def _publish(spark: SparkSession, name: str, report: core.KeptReport) -> DataFrame:
+    return core.drain(report, new_run_dir(spark, name))
 
 
 def stream_daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Reports kept current while sale lines and stock counts arrive.
 
 Each function takes the arriving stream(s) and the static dimensions and
-returns the streaming aggregate plus the function that turns a snapshot of
-it into the finished report; ``core.publish_complete`` runs them. The final
-stored report equals the batch report over the same lines.
+returns the streaming aggregate plus the function that turns its groups into
+the finished report; ``core.drain`` runs them. The final report equals the
+batch report over the same lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ from storeledger.functions.measures import (
     exact_mean, line_profit, line_revenue, money_sum, units_sum,
 )
 from storeledger.operators.rankings import rank_top_per_city, with_running_revenue
-from storeledger.sources.schemas import NO_PROMO
+from storeledger.sources.schemas import MONEY, NO_PROMO
 from storeledger.sources.tables import RetailTables
-
-Plan = tuple[DataFrame, Callable[[DataFrame], DataFrame]]
+from storeledger.streaming.core import KeptReport
 
 
 def distinct_lines(sales: DataFrame) -> DataFrame:
@@ -28,13 +25,7 @@ def distinct_lines(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["sale_id"])
 
 
-def _qty_revenue_profit():
-    return [units_sum("qty").alias("total_qty"),
-            money_sum(line_revenue()).alias("revenue"),
-            money_sum(line_profit()).alias("gross_profit")]
-
-
-def daily_store_sales(sales: DataFrame, dims: RetailTables) -> Plan:
+def daily_store_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
     """Totals per (day, store) kept in state by id; store labels join when publishing.
 
     The store join after the aggregate also drops days of unknown stores, as
@@ -43,34 +34,40 @@ def daily_store_sales(sales: DataFrame, dims: RetailTables) -> Plan:
     agg = (distinct_lines(sales)
            .join(dims.products.select("product_id", "cost_price"), "product_id")
            .groupBy("sale_dt", "store_id")
-           .agg(*_qty_revenue_profit()))
+           .agg(units_sum("qty").alias("total_qty"), money_sum(line_revenue()).alias("revenue"),
+                money_sum(line_profit()).alias("gross_profit")))
     stores = dims.stores.select("store_id", "store_name", "city")
 
     def finish(df: DataFrame) -> DataFrame:
         return (df.join(stores, "store_id")
                 .select("sale_dt", "store_id", "store_name", "city",
                         "total_qty", "revenue", "gross_profit"))
-    return agg, finish
+    return KeptReport(agg, finish, ("sale_dt", "store_id"))
 
 
-def monthly_sales(sales: DataFrame, dims: RetailTables) -> Plan:
-    """Totals per (month, store, product) kept in state by id; labels join when publishing."""
+def monthly_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
+    """Totals per (month, store, product) kept in state by id; labels and unit costs join at the end.
+
+    ``revenue_units`` are the units of lines that have a price.
+    """
+    priced = F.when(F.col("sale_price").isNotNull(), F.col("qty"))
     agg = (distinct_lines(sales)
-           .join(dims.products.select("product_id", "cost_price"), "product_id")
            .withColumn("month_dt", F.trunc("sale_dt", "month"))
            .groupBy("month_dt", "store_id", "product_id")
-           .agg(*_qty_revenue_profit()))
+           .agg(units_sum("qty").alias("total_qty"), money_sum(line_revenue()).alias("revenue"),
+                units_sum(priced).alias("revenue_units")))
     stores = dims.stores.select("store_id", "city")
-    products = dims.products.select("product_id", "product_name", "category")
+    products = dims.products.select("product_id", "product_name", "category", "cost_price")
+    profit = F.col("revenue") - F.col("cost_price") * F.col("revenue_units")
 
     def finish(df: DataFrame) -> DataFrame:
         return (df.join(stores, "store_id").join(products, "product_id")
                 .select("month_dt", "store_id", "city", "product_id", "product_name",
-                        "category", "total_qty", "revenue", "gross_profit"))
-    return agg, finish
+                        "category", "total_qty", "revenue", profit.cast(MONEY).alias("gross_profit")))
+    return KeptReport(agg, finish, ("month_dt", "store_id", "product_id"))
 
 
-def promo_effectiveness(sales: DataFrame, dims: RetailTables, no_promo: str = NO_PROMO) -> Plan:
+def promo_effectiveness(sales: DataFrame, dims: RetailTables, no_promo: str = NO_PROMO) -> KeptReport:
     promos = dims.promotions.select("promo_id", F.col("promo_name").alias("_name"))
     agg = (distinct_lines(sales).join(promos, "promo_id", "left")
            .groupBy(F.coalesce(F.col("_name"), F.lit(no_promo)).alias("promo_name"))
@@ -83,7 +80,7 @@ def promo_effectiveness(sales: DataFrame, dims: RetailTables, no_promo: str = NO
     def finish(df: DataFrame) -> DataFrame:
         return df.select("promo_name", "sales_rows", "units_sold", "revenue",
                          exact_mean("_price_sum", "_price_n").alias("avg_sale_price"))
-    return agg, finish
+    return KeptReport(agg, finish)
 
 
 def _city_daily(sales: DataFrame, dims: RetailTables) -> DataFrame:
@@ -92,12 +89,12 @@ def _city_daily(sales: DataFrame, dims: RetailTables) -> DataFrame:
             .agg(money_sum(line_revenue()).alias("daily_revenue")))
 
 
-def running_revenue(sales: DataFrame, dims: RetailTables) -> Plan:
+def running_revenue(sales: DataFrame, dims: RetailTables) -> KeptReport:
     """Daily revenue per city kept in state; running totals are taken per snapshot."""
-    return _city_daily(sales, dims), with_running_revenue
+    return KeptReport(_city_daily(sales, dims), with_running_revenue)
 
 
-def avg_receipt_by_city(sales: DataFrame, dims: RetailTables) -> Plan:
+def avg_receipt_by_city(sales: DataFrame, dims: RetailTables) -> KeptReport:
     rev = line_revenue()
     agg = (distinct_lines(sales).join(dims.stores.select("store_id", "city"), "store_id")
            .groupBy("city")
@@ -107,32 +104,34 @@ def avg_receipt_by_city(sales: DataFrame, dims: RetailTables) -> Plan:
     def finish(df: DataFrame) -> DataFrame:
         return df.select("city", "sales_rows", "revenue",
                          exact_mean("revenue", "_n").alias("avg_receipt"))
-    return agg, finish
+    return KeptReport(agg, finish)
 
 
-def top_products_by_city(sales: DataFrame, dims: RetailTables, n: int = 3) -> Plan:
+def top_products_by_city(sales: DataFrame, dims: RetailTables, n: int = 3) -> KeptReport:
     """Revenue per city and product name kept in state; the top-n is cut per snapshot."""
     agg = (distinct_lines(sales)
            .join(dims.stores.select("store_id", "city"), "store_id")
            .join(dims.products.select("product_id", "product_name", "category"), "product_id")
            .groupBy("city", "product_name", "category")
            .agg(money_sum(line_revenue()).alias("revenue")))
-    return agg, lambda df: rank_top_per_city(df, n)
+    return KeptReport(agg, lambda df: rank_top_per_city(df, n), ("city", "product_name", "category"))
 
 
-def duplicate_sales(sales: DataFrame) -> Plan:
-    key = ["sale_dt", "store_id", "product_id", "sale_price", "promo_id"]
+def duplicate_sales(sales: DataFrame) -> KeptReport:
+    """Business keys on several sale_ids; a count only ever rises, so single ones need not be stored."""
+    key = ("sale_dt", "store_id", "product_id", "sale_price", "promo_id")
     agg = distinct_lines(sales).groupBy(*key).agg(F.count(F.lit(1)).alias("cnt"))
-    return agg, lambda df: df.filter(F.col("cnt") > 1)
+    return KeptReport(agg.filter(F.col("cnt") > 1), lambda df: df, key)
 
 
-def oversold_stock(sales: DataFrame, counts: DataFrame) -> Plan:
+def oversold_stock(sales: DataFrame, counts: DataFrame) -> KeptReport:
     """Sales and stock counts in one keyed aggregate, so arrival order does not matter.
 
     Units and counts per (day, store, product) accumulate separately; a key
-    is oversold once units x number of counts exceeds the largest count.
+    is oversold while units x number of counts exceeds the largest count. Keys
+    that lack sales or counts so far are not stored.
     """
-    key = ["sale_dt", "store_id", "product_id"]
+    key = ("sale_dt", "store_id", "product_id")
     line_side = (distinct_lines(sales).filter(F.col("sale_dt").isNotNull())
                  .select(*key, F.col("qty").cast("bigint").alias("qty"),
                          F.lit(None).cast("int").alias("stock_qty"),
@@ -143,15 +142,15 @@ def oversold_stock(sales: DataFrame, counts: DataFrame) -> Plan:
     agg = (line_side.unionByName(count_side).groupBy(*key)
            .agg(F.sum("qty").alias("units"), F.sum("is_line").alias("n_lines"),
                 F.count(F.when(F.col("is_line") == 0, F.lit(1))).alias("n_counts"),
-                F.max("stock_qty").alias("max_stock")))
+                F.max("stock_qty").alias("max_stock"))
+           .filter("n_lines > 0 and n_counts > 0 and max_stock is not null"))
 
     def finish(df: DataFrame) -> DataFrame:
         sold = F.col("units") * F.col("n_counts")
-        return (df.filter((F.col("n_lines") > 0) & (F.col("n_counts") > 0)
-                          & F.col("max_stock").isNotNull() & (sold > F.col("max_stock")))
+        return (df.filter(sold > F.col("max_stock"))
                 .select(*key, sold.cast("bigint").alias("sold_qty"),
                         F.col("max_stock").alias("stock_qty")))
-    return agg, finish
+    return KeptReport(agg, finish, key)
 
 
 def low_stock_alerts(counts: DataFrame, dims: RetailTables, threshold: int = 10) -> DataFrame:

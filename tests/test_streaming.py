@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from storeledger.operators import inventory, quality, sales
+from storeledger.operators import inventory, quality
 from storeledger.plans import intake as intake_jobs
 from storeledger.plans import reports
 from storeledger.sources import schemas as S
@@ -94,32 +94,44 @@ def test_ingested_lines_match_sql(spark):
                      checks.STREAM_INGEST_SALES_INTAKE_SQL)
 
 
-def run_daily(spark, landing, out, ckpt):
+@pytest.mark.parametrize("name", REPORTS)
+def test_restart_counts_each_line_once(spark, scratch, name):
     dims = read_tables(spark, small_dir())
-    stream = core.read_stream(spark, landing, S.SALES, max_files_per_trigger=1)
-    agg, finish = sr.daily_store_sales(stream, dims)
-    core.run_to_end(core.publish_complete(agg, finish, out, ckpt))
-
-
-def test_restart_counts_each_line_once(spark, scratch):
-    prepared = os.path.join(scratch, "prepared")
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(prepared)
-    os.makedirs(landing)
+    prepared, landing, counts = (os.path.join(scratch, part) for part in ("prepared", "landing", "counts"))
+    for folder in (prepared, landing, counts):
+        os.makedirs(folder)
     files = split_table("retail_sales", prepared, 3, "sale_id")
     # Replays: the first part delivered again, under another file name.
     replay = os.path.join(prepared, "retail_sales-replay.parquet")
     pq.write_table(pq.read_table(files[0]), replay)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stage(split_table("inventory_snapshots", prepared, 1, "snapshot_id"), counts)
+
+    def run():
+        lines = core.read_stream(spark, landing, S.SALES, max_files_per_trigger=1)
+        others = {"duplicate_sales": [], "oversold_stock": [core.read_stream(spark, counts, S.INVENTORY_SNAPSHOTS)]}
+        return core.drain(getattr(sr, name)(lines, *others.get(name, [dims])), os.path.join(scratch, "run"))
 
     stage(files[:2], landing)
-    run_daily(spark, landing, out, ckpt)
+    run()
     stage(files[2:] + [replay], landing)
-    run_daily(spark, landing, out, ckpt)
-    run_daily(spark, landing, out, ckpt)  # nothing new: same result
+    run()
+    # Nothing new has arrived for the last run: same result.
+    assert_same_frames(run(), expected(spark, name, small_dir()))
 
-    wanted = sales.daily_store_sales(read_tables(spark, small_dir()))
-    assert_same_frames(spark.read.parquet(out), wanted)
+
+def test_micro_batch_stores_only_changed_groups(spark, scratch):
+    """A late line for one month leaves the stored groups of all other months alone."""
+    landing, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    dims = read_tables(spark, small_dir())
+    table = pq.read_table(os.path.join(small_dir(), "retail_sales.parquet"))
+    os.makedirs(landing)
+    for i, part in enumerate((table, table.slice(0, 1).set_column(
+            table.schema.get_field_index("sale_id"), "sale_id", [[10 ** 12]]))):
+        pq.write_table(part, os.path.join(landing, f"{i}.parquet"))
+        core.drain(sr.monthly_sales(core.read_stream(spark, landing, S.SALES), dims), run)
+    sizes = {row.micro_batch: row["count"] for row in
+             spark.read.parquet(f"{run}/out").groupBy("micro_batch").count().collect()}
+    assert sizes[0] > 1 and sizes[1] == 1
 
 
 def test_oversold_any_arrival_order(spark, scratch):
@@ -130,17 +142,15 @@ def test_oversold_any_arrival_order(spark, scratch):
         sales_in, counts_in = os.path.join(run, "sales"), os.path.join(run, "counts")
         os.makedirs(sales_in)
         os.makedirs(counts_in)
-        out, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
         sources = {"retail_sales": sales_in, "inventory_snapshots": counts_in}
         order = [first] + [t for t in sources if t != first]
         for table in order:
             pq.write_table(pq.read_table(os.path.join(small_dir(), f"{table}.parquet")),
                            os.path.join(sources[table], f"{table}.parquet"))
-            agg, finish = sr.oversold_stock(
+            found = core.drain(sr.oversold_stock(
                 core.read_stream(spark, sales_in, S.SALES),
-                core.read_stream(spark, counts_in, S.INVENTORY_SNAPSHOTS))
-            core.run_to_end(core.publish_complete(agg, finish, out, ckpt))
-        assert_same_frames(spark.read.parquet(out), wanted)
+                core.read_stream(spark, counts_in, S.INVENTORY_SNAPSHOTS)), os.path.join(run, "kept"))
+        assert_same_frames(found, wanted)
 
 
 def test_intake_stream_restart_appends_once(spark, scratch):
