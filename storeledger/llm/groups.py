@@ -20,16 +20,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def split_groups(df: DataFrame, key: str, member: str, limit: int) -> DataFrame:
-    """Add ``part`` so that each (key, part) has about ``limit`` rows or fewer.
+def large_groups(df: DataFrame, key: str, limit: int) -> DataFrame:
+    """Groups of more than ``limit`` rows, and how many blocks of half that size each needs."""
+    return df.groupBy(key).count().where(F.col("count") > limit).select(
+        key, F.ceil(F.col("count") / max(limit // 2, 1)).cast("int").alias("_blocks"))
 
-    The members of a larger group are dealt into blocks of half that size, and
-    each pair of blocks is a part of its own. Any two members of a group thus
-    still meet in some part. Members are told apart by the column ``member``.
+
+def split_groups(df: DataFrame, key: str, member: str, large: DataFrame) -> DataFrame:
+    """Add ``part`` so that each (key, part) is of bounded size, given the ``large_groups``.
+
+    The members of a large group are dealt into its blocks, and each pair of
+    blocks is a part of its own. Any two members of a group thus still meet in
+    some part. Members are told apart by the column ``member``. If ``large`` is
+    a stored table, a hot group is not gathered in one task for the join.
     """
-    half = max(limit // 2, 1)
-    large = df.groupBy(key).count().where(F.col("count") > limit).select(
-        key, F.ceil(F.col("count") / half).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
     return df.join(large, key, "left").withColumn("part", F.explode(F.when(
         F.col("_blocks").isNull(), F.array(F.lit(0))).otherwise(F.transform(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.groups import components, map_groups, split_groups, stored
+from storeledger.llm.groups import components, large_groups, map_groups, split_groups, stored
 from storeledger.llm.words import GRAM_BASE, WordSlice, mix, range_hashes, word_slices
 
 COORDINATES = 32
@@ -148,7 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     listed = short.where(F.size("lists") > 0).join(nodes, "node").select(
         F.col("node").alias("doc_id"), "signature", F.explode("lists.list").alias("list"))
     possible = components(map_groups(
-        split_groups(listed, "list", "doc_id", group_rows), ["list", "part"], _possible_links, LINKS))
+        split_groups(listed, "list", "doc_id", large_groups(listed, "list", group_rows)),
+        ["list", "part"], _possible_links, LINKS))
 
     groups = possible.union(possible.select("component", "component").distinct()).toDF("doc_id", "group")
     sets = "doc_id long, group long, shingles array<long>"
@@ -164,7 +165,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     ["doc_id", "group", "shingles"])
 
     members = docs.join(groups, "doc_id").select("doc_id", "group", "text").mapInArrow(whole_sets, sets)
-    links = map_groups(split_groups(members, "group", "doc_id", group_rows), ["group", "part"],
+    large = stored(large_groups(groups, "group", group_rows), "large_groups")
+    links = map_groups(split_groups(members, "group", "doc_id", large), ["group", "part"],
                        _confirmed_links(percent), LINKS)
     found = components(links)
     named = nodes.select("set_key", "node").join(found, "node", "left").select(

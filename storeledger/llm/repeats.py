@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storeledger.llm.fm_index import FMIndex
-from storeledger.llm.groups import map_groups, split_groups, stored
+from storeledger.llm.groups import large_groups, map_groups, split_groups, stored
 from storeledger.llm.words import GRAM_BASE, WordSlice, mix, range_hashes, word_slices
 
 WINDOW, ANCHOR_WORDS, BLOCK = 35, 8, 5
@@ -175,7 +175,8 @@ def _search(docs: DataFrame, repeated: DataFrame) -> DataFrame:
         "anchor", "stretch", "first.start", "first.windows")).alias("stretches"))
     texts = docs.join(by_doc, "doc_id").select("text", "stretches").mapInArrow(
         _add_words, "anchor long, stretch long, words array<int>")
-    dealt = split_groups(texts, "anchor", "stretch", SHARD_STRETCHES).withColumn(
+    large = stored(large_groups(listed, "anchor", SHARD_STRETCHES), "large_groups")
+    dealt = split_groups(texts, "anchor", "stretch", large).withColumn(
         "shard", F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)))
     found = map_groups(dealt.select("shard", "anchor", "stretch", "words"), ["shard"], _search_shard,
                        "anchor long, stretch long, repeated long")
