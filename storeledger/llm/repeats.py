@@ -89,7 +89,16 @@ def _add_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_shard(shard: pa.Table) -> pa.Table:
-    """Bit i of ``repeated`` is set where window i of a stretch occurs twice or more in the shard."""
+    """Bit i of ``repeated`` is set where window i of a stretch occurs twice or more in the shard.
+
+    Several parts of a frequent anchor can fall into one shard, and a stretch
+    with them. It counts once, or all its windows would seem repeated.
+    """
+    pairs = np.stack([shard["anchor"].to_numpy(), shard["stretch"].to_numpy()])
+    order = np.lexsort(pairs)
+    again = (pairs[:, order[1:]] == pairs[:, order[:-1]]).all(axis=0)
+    if again.any():
+        shard = shard.take(pa.array(np.sort(np.delete(order, np.flatnonzero(again) + 1))))
     held = shard["words"].combine_chunks()
     words, bounds = held.flatten().to_numpy().view(np.uint32).astype(np.uint64), held.offsets.to_numpy()
     bounds = (bounds - bounds[0]).astype(np.int64)
