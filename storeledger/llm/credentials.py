@@ -21,7 +21,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # Where people write credentials that the first pattern leaves out.
 CONTEXT = re.compile(
     r"""\b(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|private|access)[_ -]?key|credentials?)"""
-    r"""["']?(?:\x20*[:=]|\x20+is\b)|bearer\b)\x20*["']?([^\s"'<>,;]{6,128})""", re.IGNORECASE | re.ASCII)
+    r"""["']?(?:\x20*[:=]|\x20+is\b)|bearer\b)\x20*"""
+    r"""(?:"(?P<double>[^\s"]{6,})"|'(?P<single>[^\s']{6,})'|["']?(?P<bare>[^\s"'<>,;]{6,}))""",
+    re.IGNORECASE | re.ASCII)
+# Guess costs are judged on so many characters of a value; its span covers all of them.
+JUDGED_CHARACTERS = 128
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
 
 # Passwords and their parts from the most to the least usual one.
@@ -97,16 +101,19 @@ def secret_spans(text: str, min_log10_guesses: float) -> list[tuple[str, int, in
         taken = []
         for m in ASSIGN.finditer(text):
             if len(m[2]) >= 8:
-                found.append(("assign", m.start(), m.end(), log10_guesses(m[2][:128])))
+                found.append(("assign", m.start(), m.end(), log10_guesses(m[2][:JUDGED_CHARACTERS])))
                 taken.append(m.span())
         for m in CONTEXT.finditer(text):
-            if all(m.end() <= start or m.start(1) >= end for start, end in taken):
-                cost = log10_guesses(m[1])
-                if cost >= min_log10_guesses:
-                    found.append(("credential", m.start(), m.end(), cost))
+            start, end = m.span(m.lastgroup)
+            if any(low <= start and end <= high for low, high in taken):
+                continue
+            cost = log10_guesses(text[start:end][:JUDGED_CHARACTERS])
+            # What a fixed shape has found is a secret at any cost, and so is the rest of its value.
+            if cost >= min_log10_guesses or any(start < high and low < end for low, high in taken):
+                found.append(("credential", m.start(), end, cost))
     if "AKIA" in text:
-        found += [("access", *m.span(), log10_guesses(m[0][:128])) for m in ACCESS.finditer(text)]
-    found += [("hex", *m.span(), log10_guesses(m[0][:128])) for m in HEX.finditer(text)]
+        found += [("access", *m.span(), log10_guesses(m[0][:JUDGED_CHARACTERS])) for m in ACCESS.finditer(text)]
+    found += [("hex", *m.span(), log10_guesses(m[0][:JUDGED_CHARACTERS])) for m in HEX.finditer(text)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -116,7 +123,8 @@ def find_secrets(text: Column, min_log10_guesses: float = 9.0) -> Column:
     ``assign``, ``access`` and ``hex`` are the fixed shapes, whatever their
     guess cost. ``credential`` spans are added where a text names a credential
     and the value behind it needs at least 10**``min_log10_guesses`` guesses,
-    so that "the password is required" is left alone. Positions count code
+    so that "the password is required" is left alone, and where a fixed shape
+    covers only a part of such a value. Spans cover values of any length. Positions count code
     points and ends are exclusive. A null or empty text has an empty array.
     """
     @F.arrow_udf(SPANS)
