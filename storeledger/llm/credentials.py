@@ -18,12 +18,13 @@ ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Where people write credentials that the first pattern leaves out.
+# Where people write credentials that the first pattern leaves out. Names may end longer ones, as in DB_PWD.
 CONTEXT = re.compile(
-    r"""\b(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|private|access)[_ -]?key|credentials?)"""
-    r"""["']?(?:\x20*[:=]|\x20+is\b)|bearer\b)\x20*"""
+    r"""(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|private|access|secret)[_ -]?key|credentials?)"""
+    r"""["']?(?:\x20*[:=]|\x20+is\b)|\bbearer\b)\x20*"""
     r"""(?:"(?P<double>[^\s"]{6,})"|'(?P<single>[^\s']{6,})'|["']?(?P<bare>[^\s"'<>,;]{6,}))""",
     re.IGNORECASE | re.ASCII)
+ASSIGNED = re.compile(r"[:=]\x20*$")
 # Guess costs are judged on so many characters of a value; its span covers all of them.
 JUDGED_CHARACTERS = 128
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
@@ -109,7 +110,9 @@ def secret_spans(text: str, min_log10_guesses: float) -> list[tuple[str, int, in
                 continue
             cost = log10_guesses(text[start:end][:JUDGED_CHARACTERS])
             # What a fixed shape has found is a secret at any cost, and so is the rest of its value.
-            if cost >= min_log10_guesses or any(start < high and low < end for low, high in taken):
+            # So is a value of that length in quotes, where marks keep the fixed shape from finding it.
+            if (cost >= min_log10_guesses or any(start < high and low < end for low, high in taken)
+                    or m.lastgroup != "bare" and end - start >= 8 and ASSIGNED.search(text, m.start(), start - 1)):
                 found.append(("credential", m.start(), end, cost))
     if "AKIA" in text:
         found += [("access", *m.span(), log10_guesses(m[0][:JUDGED_CHARACTERS])) for m in ACCESS.finditer(text)]
@@ -123,9 +126,11 @@ def find_secrets(text: Column, min_log10_guesses: float = 9.0) -> Column:
     ``assign``, ``access`` and ``hex`` are the fixed shapes, whatever their
     guess cost. ``credential`` spans are added where a text names a credential
     and the value behind it needs at least 10**``min_log10_guesses`` guesses,
-    so that "the password is required" is left alone, and where a fixed shape
-    covers only a part of such a value. Spans cover values of any length. Positions count code
-    points and ends are exclusive. A null or empty text has an empty array.
+    so that "the password is required" is left alone. They are also added for
+    assigned values of 8 characters or more in quotes, and where a fixed shape
+    covers only a part of a value. Spans cover values of any length. Positions
+    count code points and ends are exclusive. A null or empty text has an empty
+    array.
     """
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
