@@ -76,7 +76,7 @@ class SequencePacker:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = 4096,
                    max_segments: int = 512, max_loss_tokens: int | None = None,
-                   pool_rows: int = 400) -> DataFrame:
+                   pool_rows: int = 400, prompt_chars: str | None = None) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut and pack them into sequences.
 
     Every document ends with ``end_id``; a null text has that id alone. Each
@@ -85,7 +85,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int
     for the end of a task, whose tokens go into sequences of a power of two.
     The result has a row per piece with its ids as unsigned little-endian
     32-bit integers. Repeated doc_ids are packed row by row.
+
+    ``prompt_chars`` names a column with the number of characters at a text's
+    start that bear no loss. A sequence holds ``max_loss_tokens`` others at most,
+    and may then stay shorter than ``max_tokens``.
     """
+    def silent_tokens(part: pa.RecordBatch, whole: list[np.ndarray]) -> list[int]:
+        """Tokens that lie in the prompt; one across its end bears loss."""
+        if prompt_chars is None:
+            return [0] * len(part)
+        prompts = pa.array([(text or "")[:max(size or 0, 0)] for text, size in zip(
+            part["text"].to_pylist(), part[prompt_chars].to_pylist())], pa.string())
+        return [int(np.append(ids[:len(own)] == own[:len(ids)], False).argmin())
+                for ids, own in zip(whole, encode_texts(prompts, tokenizer))]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = SequencePacker(max_tokens, max_segments, max_loss_tokens or max_tokens)
         base = TaskContext.get().partitionId() << _SEQUENCE_BITS
@@ -110,11 +123,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int
         for batch in batches:
             for first in range(0, len(batch), pool_rows):
                 part, new = batch.slice(first, pool_rows), []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode_texts(part["text"], tokenizer)):
+                encoded = encode_texts(part["text"], tokenizer)
+                for doc_id, ids, silent in zip(part["doc_id"].to_pylist(), encoded, silent_tokens(part, encoded)):
                     held[count] = doc_id, np.append(ids, np.uint32(end_id))
-                    new.append((count, len(ids) + 1, 0))
+                    new.append((count, len(ids) + 1, silent))
                     count += 1
                 yield placed(new, last=False)
         yield placed([], last=True)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    columns = ["doc_id", "text"] + ([prompt_chars] if prompt_chars else [])
+    return docs.select(*columns).mapInArrow(pack, PIECES)
