@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storeledger.sources.schemas import PRICE
 
 LINE_KEY = ["batch_id", "line_no"]
+TEXT_FIELDS = ["sale_dt", "store_id", "product_id", "qty", "sale_price", "promo_id"]
 
 # Accepted text shapes (after trimming spaces).
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -29,17 +30,21 @@ def _text(name: str) -> Column:
     return F.when(t != "", t)
 
 
-def conform_intake(intake: DataFrame) -> DataFrame:
+def conform_intake(intake: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per distinct (batch_id, line_no) with typed fields and ``conform_ok``.
 
     Repeated deliveries of a line are identical, so they collapse to one row
-    keyed by (batch_id, line_no).
+    keyed by (batch_id, line_no). With ``keep_text``, a column ``text`` holds the
+    fields as delivered for lines that do not convert, and null for the others.
     """
-    lines = intake.dropDuplicates(LINE_KEY)
+    return convert_fields(intake.dropDuplicates(LINE_KEY), keep_text)
+
+
+def convert_fields(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``conform_intake`` for lines that are distinct already."""
     texts = lines.select(
         "batch_id", "line_no", "received_at",
-        *[_text(c).alias(f"_{c}") for c in
-          ("sale_dt", "store_id", "product_id", "qty", "sale_price", "promo_id")])
+        F.struct(*TEXT_FIELDS).alias("text"), *[_text(c).alias(f"_{c}") for c in TEXT_FIELDS])
 
     def integer(c: str, type_name: str) -> Column:
         t = F.col(f"_{c}")
@@ -55,16 +60,16 @@ def conform_intake(intake: DataFrame) -> DataFrame:
         F.when(F.col("_sale_price").rlike(PRICE_PATTERN),
                F.expr(f"try_cast(_sale_price as {PRICE.simpleString()})")).alias("sale_price"),
         integer("promo_id", "bigint").alias("promo_id"),
-        *[F.col(f"_{c}") for c in
-          ("sale_dt", "store_id", "product_id", "qty", "sale_price", "promo_id")])
+        F.col("_promo_id"), "text")
     required = ["sale_dt", "store_id", "product_id", "qty", "sale_price"]
     ok = F.lit(True)
     for c in required:
         ok = ok & F.col(c).isNotNull()
     ok = ok & (F.col("_promo_id").isNull() | F.col("promo_id").isNotNull())
-    return converted.select(
-        "batch_id", "line_no", "received_at", *required, "promo_id",
-        F.coalesce(ok, F.lit(False)).alias("conform_ok"))
+    ok = F.coalesce(ok, F.lit(False))
+    text = [F.when(~ok, F.col("text")).alias("text")] if keep_text else []
+    return converted.select("batch_id", "line_no", "received_at", *required, "promo_id",
+                            ok.alias("conform_ok"), *text)
 
 
 # Independent statement of the conversion in DuckDB SQL, over a view named

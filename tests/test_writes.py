@@ -213,3 +213,40 @@ def test_date_reports_open_only_their_months(spark, scratch):
         assert f"PartitionFilters: [isnotnull({column}" in plan
         assert_same_frames(found, report(raw))
     assert sales.store_revenue_all_stores(by_month, None, None).isEmpty()
+
+
+def raw_lines(spark, *lines):
+    """Made-up intake lines: (batch_id, line_no, day, qty, price); store 1, product 1, no promotion."""
+    at = dt.datetime(2026, 5, 1, 8)
+    return spark.createDataFrame(
+        [(b, n, at, day, "1", "1", qty, price, None) for b, n, day, qty, price in lines],
+        "batch_id bigint, line_no int, received_at timestamp, sale_dt string, store_id string, "
+        "product_id string, qty string, sale_price string, promo_id string")
+
+
+def stored_lines(spark, warehouse):
+    stored = intake_jobs.committed_accepted(spark, warehouse)
+    return sorted(tuple(r) for r in stored.select("batch_id", "line_no", "qty").collect())
+
+
+def test_batch_in_two_runs_is_stored_whole_or_not_at_all(spark, scratch):
+    t = small(spark)
+    intake_jobs.store_base_sales(t.sales, scratch)
+    base = t.sales.count()
+    first = raw_lines(spark, (901, 1, "2026-05-01", "1", "5.00"), (901, 2, "2026-05-01", "2", "5.00"),
+                      (902, 1, "2026-05-01", "3", "5.00"), (903, 1, "bad", "4", "5.00"))
+    intake_jobs.append_sales_batches(spark, t, first, scratch)
+    assert stored_lines(spark, scratch) == [(901, 1, 1), (901, 2, 2), (902, 1, 3)]
+    # The rest of 901 is bad, that of 902 and 903 is good: only 902 stands.
+    second = raw_lines(spark, (901, 3, "2026-05-01", "-7", "5.00"), (902, 2, "2026-05-01", "8", "5.00"),
+                       (903, 2, "2026-05-01", "9", "5.00"))
+    verdicts = intake_jobs.append_sales_batches(spark, t, second, scratch)
+    assert sorted(map(tuple, verdicts.collect())) == [(901, 3, False), (902, 2, True), (903, 2, False)]
+    assert stored_lines(spark, scratch) == [(902, 1, 3), (902, 2, 8)]
+    assert intake_jobs.read_stored_sales(spark, scratch).count() == base + 2
+    held = intake_jobs.committed_quarantine(spark, scratch)
+    assert sorted(map(tuple, held.select("batch_id", "line_no").collect())) == \
+        [(901, 1), (901, 2), (901, 3), (903, 1), (903, 2)]
+    # All lines once more: nothing is new, so nothing changes.
+    assert intake_jobs.append_sales_batches(spark, t, first.unionByName(second), scratch).count() == 0
+    assert intake_jobs.read_stored_sales(spark, scratch).count() == base + 2
