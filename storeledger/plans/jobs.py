@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import intake as intake_jobs
+from storeledger.plans import intake_repairs
 from storeledger.plans import warehouse as wh
 from storeledger.session import checkpoint_root, new_run_dir
 from storeledger.sources.intake import conform_intake
@@ -101,3 +102,36 @@ def nightly_sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = new_run_dir(spark, "nightly_sales_refresh")
     wh.load_retail_tables(spark, tables_dir, warehouse)
     return wh.nightly_sales_refresh(spark, _intake(spark, tables_dir), warehouse)
+
+
+def publish_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store monthly sales at every level of place and assortment; read them back."""
+    path = os.path.join(new_run_dir(spark, "publish_sales_cube"), "sales_cube")
+    wh.publish_sales_cube(read_tables(spark, tables_dir), path)
+    return wh.read_sales_cube(spark, path)
+
+
+def standardize_dimension_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store stores, products and promotions with one spelling per name; every value with its clean one."""
+    return wh.standardize_dimension_names(read_tables(spark, tables_dir),
+                                          new_run_dir(spark, "standardize_dimension_names"))
+
+
+def _warehouse_with_intake(spark: SparkSession, tables_dir: str, job: str) -> str:
+    warehouse = new_run_dir(spark, job)
+    tables = read_tables(spark, tables_dir)
+    intake_jobs.store_base_sales(tables.sales, warehouse)
+    intake_jobs.append_sales_batches(spark, tables, _intake(spark, tables_dir), warehouse)
+    return warehouse
+
+
+def repair_rejected_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the intake, then the rejected batches that another notation kept out."""
+    warehouse = _warehouse_with_intake(spark, tables_dir, "repair_rejected_batches")
+    return intake_repairs.repair_rejected_batches(spark, read_tables(spark, tables_dir), warehouse)
+
+
+def withdraw_resent_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the intake, then take back the batches that were sent twice."""
+    warehouse = _warehouse_with_intake(spark, tables_dir, "withdraw_resent_batches")
+    return intake_repairs.withdraw_resent_batches(spark, warehouse)

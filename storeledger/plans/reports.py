@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import (
-    approx, inventory, promotions, quality, rankings, reconciliation, sales,
+    approx, assortment, forecast, inventory, promotions, quality, rankings, reconciliation, sales,
+    stock_flow,
 )
 from storeledger.plans import intake as intake_jobs
+from storeledger.session import checkpoint_root
 from storeledger.sources.tables import read_intake, read_tables
 
 
@@ -218,3 +220,24 @@ def store_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units per promoted line against a like-for-like unpromoted baseline."""
     return promotions.promo_uplift(read_tables(spark, tables_dir))
+
+
+def reconcile_stock_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock count against the one before and the units sold between them."""
+    return stock_flow.reconcile_stock_counts(read_tables(spark, tables_dir))
+
+
+def abc_product_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's revenue and its class by share of the total."""
+    checkpoint_root(spark)
+    return assortment.abc_product_classes(read_tables(spark, tables_dir))
+
+
+def promo_discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The discount each promotion gave at the till beside the declared one."""
+    return promotions.promo_discount_audit(read_tables(spark, tables_dir))
+
+
+def forecast_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units each store will sell on each of the 28 days after 3 December 2026."""
+    return forecast.forecast_store_units(read_tables(spark, tables_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from storeledger.operators import inventory, promotions, quality, rankings, sales
+from storeledger.operators import cube, inventory, naming, promotions, quality, rankings, sales
 from storeledger.operators.lines import sale_lines
 from storeledger.plans import intake as intake_jobs
 from storeledger.sources import schemas as S
@@ -167,6 +167,37 @@ def read_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
                      *[c for c in MONTHLY_COLUMNS if c != "month_dt"])
 
 
+# ------------------------------------------------- sales cube, clean names
+
+
+def publish_sales_cube(tables: RetailTables, path: str) -> None:
+    """Store the sales cube in place of the previous one, with a folder per pair of levels.
+
+    A dashboard that shows one pair of levels reads only its folder.
+    """
+    (cube.sales_cube(tables).write.mode("overwrite")
+     .partitionBy("place_level", "product_level").parquet(path))
+
+
+def read_sales_cube(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*cube.CUBE_COLUMNS)
+
+
+def standardize_dimension_names(tables: RetailTables, out_dir: str) -> DataFrame:
+    """Store the three dimensions with clean names under ``out_dir``, and the list of spellings.
+
+    ``out_dir`` must not hold the tables that are read. Returns the stored list.
+    """
+    spark = tables.stores.sparkSession
+    path = os.path.join(out_dir, "name_spellings")
+    naming.name_spellings(tables).write.mode("overwrite").parquet(path)
+    spellings = spark.read.parquet(path)
+    for table in DIMENSIONS:
+        clean = naming.with_clean_names(tables, spellings, table)
+        clean.write.mode("overwrite").parquet(os.path.join(out_dir, table))
+    return spellings
+
+
 # ------------------------------------------------------------- SQL names
 
 

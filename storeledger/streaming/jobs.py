@@ -80,6 +80,12 @@ def stream_oversold_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, "stream_oversold_stock", plan)
 
 
+def stream_stock_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the stock on hand of every store and product current between counts."""
+    plan = sr.stock_position(_sales(spark, tables_dir), _counts(spark, tables_dir))
+    return _publish(spark, "stream_stock_position", plan)
+
+
 def stream_low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emit one alert per arriving stock count at or below the threshold."""
     run = new_run_dir(spark, "stream_low_stock_alerts")

@@ -8,8 +8,13 @@ batch report over the same lines.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeledger.functions.measures import (
     exact_mean, line_profit, line_revenue, money_sum, units_sum,
@@ -153,6 +158,57 @@ def oversold_stock(sales: DataFrame, counts: DataFrame) -> KeptReport:
     return KeptReport(agg, finish, key)
 
 
+POSITION_STATE = "count_day int, counted int, days array<int>, units array<bigint>"
+POSITION_ROWS = "store_id bigint, product_id bigint, count_day int, counted int, sold_since bigint"
+
+
+def _advance_position(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take what arrived for one store and product into its state.
+
+    The state holds the latest count and the units sold per day since. A later
+    count drops the days before it, so the state stays as short as the time
+    between counts. Late rows before the latest count change nothing.
+    """
+    count_day, counted, days, units = state.get if state.exists else (None, None, [], [])
+    sold = Counter(dict(zip(days, units)))
+    for rows in arrived:
+        for day, qty, stock in zip(rows["day"], rows["qty"], rows["stock"]):
+            if qty is not None and qty == qty:
+                sold[int(day)] += int(qty)
+            elif count_day is None or (day, stock) > (count_day, counted):
+                count_day, counted = int(day), int(stock)
+    if count_day is not None:
+        sold = Counter({day: qty for day, qty in sold.items() if day >= count_day})
+    state.update((count_day, counted, list(sold), list(sold.values())))
+    if count_day is not None:
+        yield pd.DataFrame({"store_id": [key[0]], "product_id": [key[1]], "count_day": [count_day],
+                            "counted": [counted], "sold_since": [sum(sold.values())]})
+
+
+def stock_position(sales: DataFrame, counts: DataFrame) -> KeptReport:
+    """Stock on hand per store and product: the latest count less the units sold since.
+
+    A count is taken before its day's sales; the largest of one day counts. Both
+    streams may be late and out of order.
+    """
+    pair = ("store_id", "product_id")
+    lines = (distinct_lines(sales).filter(F.col("sale_dt").isNotNull() & F.col("qty").isNotNull())
+             .select(*pair, F.unix_date("sale_dt").alias("day"), F.col("qty").cast("double"),
+                     F.lit(None).cast("double").alias("stock")))
+    counted = (counts.filter(F.col("stock_qty").isNotNull())
+               .select(*pair, F.unix_date("snapshot_dt").alias("day"),
+                       F.lit(None).cast("double").alias("qty"), F.col("stock_qty").cast("double").alias("stock")))
+    positions = (lines.unionByName(counted).groupBy(*pair)
+                 .applyInPandasWithState(_advance_position, POSITION_ROWS, POSITION_STATE,
+                                         "update", GroupStateTimeout.NoTimeout))
+
+    def finish(df: DataFrame) -> DataFrame:
+        return df.select(*pair, F.date_from_unix_date("count_day").alias("count_dt"),
+                         F.col("counted").alias("counted_stock"), "sold_since",
+                         (F.col("counted") - F.col("sold_since")).alias("on_hand"))
+    return KeptReport(positions, finish, pair)
+
+
 def low_stock_alerts(counts: DataFrame, dims: RetailTables, threshold: int = 10) -> DataFrame:
     """One alert row per arriving count at or below the threshold (stateless)."""
     return (counts.filter(F.col("stock_qty") <= F.lit(threshold))
