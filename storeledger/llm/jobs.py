@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm import (
-    byte_pairs, fingerprints, language_model, near_duplicates, packing, repeats, token_files, toxicity,
-    vectors,
+    byte_pairs, fingerprints, language_model, mixing, near_duplicates, packing, repeats, token_files,
+    toxicity, vectors,
 )
 from storeledger.llm.credentials import KINDS, find_secrets
 from storeledger.llm.tables import read_table
@@ -96,3 +96,9 @@ def keep_readable_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winnowed fingerprints of all documents and of their edited copies, compared."""
     return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of half again the size of all documents takes of each, with its source's target."""
+    placed, mix = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixing.words_taken(placed, mix).select("doc_id", "size", "source_size", "target", "taken")
