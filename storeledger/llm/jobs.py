@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm import (
     byte_pairs, fingerprints, language_model, mixing, near_duplicates, packing, repeats, token_files,
-    toxicity, vectors,
+    toxicity, vectors, whitening,
 )
 from storeledger.llm.credentials import KINDS, find_secrets
 from storeledger.llm.tables import read_table
@@ -102,3 +102,9 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of half again the size of all documents takes of each, with its source's target."""
     placed, mix = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mixing.words_taken(placed, mix).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading principal components, each with variance 1."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
