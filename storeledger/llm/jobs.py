@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm import (
-    byte_pairs, fingerprints, language_model, mixing, near_duplicates, packing, repeats, token_files,
-    toxicity, vectors, whitening,
+    byte_pairs, fingerprints, language_model, mixing, near_duplicates, packing, ranked_search, repeats,
+    token_files, toxicity, vectors, whitening,
 )
 from storeledger.llm.credentials import KINDS, find_secrets
 from storeledger.llm.tables import read_table
@@ -108,3 +108,9 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All embeddings on their 32 leading principal components, each with variance 1."""
     found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their common terms."""
+    return ranked_search.search(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -91,8 +91,11 @@ class WordSlice:
         return range_hashes(self.hashes, first, first + size, GRAM_BASE), first, bounds
 
 
-def word_slices(texts: pa.Array, lower_ascii: bool = False) -> Iterator[WordSlice]:
-    """Hash the words of ``texts`` slice by slice; a null counts as an empty text."""
+def word_slices(texts: pa.Array, lower_ascii: bool = False, between: np.ndarray = _SPACE) -> Iterator[WordSlice]:
+    """Hash the words of ``texts`` slice by slice; a null counts as an empty text.
+
+    ``between`` holds, for each byte value, whether it lies between words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -106,7 +109,7 @@ def word_slices(texts: pa.Array, lower_ascii: bool = False) -> Iterator[WordSlic
         low, high = offsets[row], offsets[end]
         part, edges = data[low:high], offsets[row:end + 1] - low
         inside = np.zeros(len(part) + 1, dtype=bool)
-        inside[:-1] = ~_SPACE[part]
+        inside[:-1] = ~between[part]
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
         starts[edges] |= inside[edges]
