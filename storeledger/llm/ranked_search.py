@@ -43,9 +43,9 @@ def _in_groups(terms: DataFrame, most_terms: int) -> list[DataFrame]:
     items, groups = terms.select("item_id").distinct().count(), 1
     while True:
         group = F.pmod(F.xxhash64("item_id"), F.lit(groups))
-        most = terms.groupBy(group.alias("group")).agg(F.count_distinct("term").alias("terms")).agg(F.max("terms"))
-        if groups >= items or most.first()[0] <= most_terms:
-            return [terms.where(group == i) for i in range(groups)] if items else []
+        sizes = terms.groupBy(group.alias("number")).agg(F.count_distinct("term").alias("terms")).collect()
+        if groups >= items or max(row.terms for row in sizes) <= most_terms:
+            return [terms.where(group == row.number) for row in sizes]
         groups *= 2
 
 
