@@ -30,31 +30,26 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
-def _loaded(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
-
-
-def vocabulary_size(path: str) -> int:
-    return _loaded(path)[0].get_vocab_size(with_added_tokens=True)
-
-
-def _learn(words: set[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
-    """Add words to the table.
+class KnownWords(dict):
+    """Ids of words as bytes. A word is encoded when it is first looked up.
 
     The tokenizer lowers letters (a final sigma like any other) and cuts
     between letters and punctuation. Letters, with or without a closing mark,
     can therefore go straight to the merge model, in the characters that stand
-    for bytes there, which is far faster than a whole encoding of one word.
+    for bytes there, which is far faster than a whole encoding of one word. They are
+    merged once for all their spellings.
     """
-    marks = {mark: array("I", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,"}
-    merge, others = tokenizer.model.tokenize, []
-    for word in words:
-        end = marks.get(word[-1], b"")
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.marks = {mark: self.whole(mark) for mark in ".,"}
+        self.merged: dict[str, bytes] = {}
+
+    def whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        end = self.marks.get(word[-1], b"")
         core = word[:-1] if end else word
         lower = core.lower()
         if core.isascii():
@@ -64,11 +59,33 @@ def _learn(words: set[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> No
         else:
             plain = ""
         if plain:
-            known[word] = array("I", [token.id for token in merge(plain)]).tobytes() + end
+            ids = self.merged.get(plain)
+            if ids is None:
+                ids = array("I", [token.id for token in self.merge(plain)]).tobytes()
+                self.merged[plain] = ids
+            ids += end
         else:
-            others.append(word)
-    for word, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-        known[word] = array("I", found.ids).tobytes()
+            ids = self.whole(word)
+        self[word] = ids
+        return ids
+
+    def make_room(self) -> None:
+        if len(self) > MAX_WORDS:
+            self.clear()
+            self.merged.clear()
+
+
+@lru_cache(maxsize=2)
+def _loaded(path: str) -> tuple[Tokenizer, KnownWords]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, KnownWords(tokenizer)
+
+
+def vocabulary_size(path: str) -> int:
+    return _loaded(path)[0].get_vocab_size(with_added_tokens=True)
 
 
 def encode_texts(texts: pa.Array, path: str) -> list[np.ndarray]:
@@ -76,13 +93,10 @@ def encode_texts(texts: pa.Array, path: str) -> list[np.ndarray]:
     tokenizer, known = _loaded(path)
     out = []
     for first in range(0, len(texts), 500):
-        part = [text or "" for text in texts.slice(first, 500).to_pylist()]
-        split = [None if any(c in text for c in SEPARATORS) else text.split() for text in part]
-        if len(known) > MAX_WORDS:
-            known.clear()
-        _learn(set().union(*filter(None, split)) - known.keys(), tokenizer, known)
-        for text, words in zip(part, split):
-            out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
-                       if words is not None else
-                       np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
+        known.make_room()
+        for text in texts.slice(first, 500).to_pylist():
+            if text and any(c in text for c in SEPARATORS):
+                out.append(np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
+            else:
+                out.append(np.frombuffer(b"".join(map(known.__getitem__, (text or "").split())), np.uint32))
     return out
