@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from storeledger.session import checkpoint_root, new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that later steps never compute it again."""
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps never compute it again.
+
+    ``folder`` may be one from ``new_run_dir``, for tables that go together.
+    """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, 'llm')}/{name}"
+    path = f"{folder or new_run_dir(spark, 'llm')}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
