@@ -12,12 +12,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeledger.functions.measures import (
-    exact_mean, line_profit, line_revenue, money_sum, units_sum,
+    exact_mean, line_revenue, money_sum, units_sum,
 )
 from storeledger.operators.rankings import rank_top_per_city, with_running_revenue
 from storeledger.sources.schemas import MONEY, NO_PROMO
@@ -30,24 +30,35 @@ def distinct_lines(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["sale_id"])
 
 
+def _priced_units() -> Column:
+    return F.when(F.col("sale_price").isNotNull(), F.col("qty"))
+
+
+def _profit_by_id() -> Column:
+    """Gross profit of a product's summed lines, whose unit cost is the same."""
+    return F.col("revenue") - F.col("cost_price") * F.col("revenue_units")
+
+
 def daily_store_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
-    """Totals per (day, store) kept in state by id; store labels join when publishing.
+    """Totals per (day, store, product) kept in state by id; unit costs and labels join when publishing.
 
-    The store join after the aggregate also drops days of unknown stores, as
-    the inner join before it would.
+    A best seller's lines are thus summed before they meet its product row.
+    ``revenue_units`` are the units of lines that have a price.
     """
-    agg = (distinct_lines(sales)
-           .join(dims.products.select("product_id", "cost_price"), "product_id")
-           .groupBy("sale_dt", "store_id")
+    agg = (distinct_lines(sales).groupBy("sale_dt", "store_id", "product_id")
            .agg(units_sum("qty").alias("total_qty"), money_sum(line_revenue()).alias("revenue"),
-                money_sum(line_profit()).alias("gross_profit")))
+                units_sum(_priced_units()).alias("revenue_units")))
+    costs = dims.products.select("product_id", "cost_price")
     stores = dims.stores.select("store_id", "store_name", "city")
 
     def finish(df: DataFrame) -> DataFrame:
-        return (df.join(stores, "store_id")
+        daily = df.join(costs, "product_id").groupBy("sale_dt", "store_id").agg(
+            units_sum("total_qty").alias("total_qty"), money_sum(F.col("revenue")).alias("revenue"),
+            money_sum(_profit_by_id()).alias("gross_profit"))
+        return (daily.join(stores, "store_id")
                 .select("sale_dt", "store_id", "store_name", "city",
                         "total_qty", "revenue", "gross_profit"))
-    return KeptReport(agg, finish, ("sale_dt", "store_id"))
+    return KeptReport(agg, finish, ("sale_dt", "store_id", "product_id"))
 
 
 def monthly_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
@@ -55,71 +66,80 @@ def monthly_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
 
     ``revenue_units`` are the units of lines that have a price.
     """
-    priced = F.when(F.col("sale_price").isNotNull(), F.col("qty"))
     agg = (distinct_lines(sales)
            .withColumn("month_dt", F.trunc("sale_dt", "month"))
            .groupBy("month_dt", "store_id", "product_id")
            .agg(units_sum("qty").alias("total_qty"), money_sum(line_revenue()).alias("revenue"),
-                units_sum(priced).alias("revenue_units")))
+                units_sum(_priced_units()).alias("revenue_units")))
     stores = dims.stores.select("store_id", "city")
     products = dims.products.select("product_id", "product_name", "category", "cost_price")
-    profit = F.col("revenue") - F.col("cost_price") * F.col("revenue_units")
 
     def finish(df: DataFrame) -> DataFrame:
         return (df.join(stores, "store_id").join(products, "product_id")
                 .select("month_dt", "store_id", "city", "product_id", "product_name",
-                        "category", "total_qty", "revenue", profit.cast(MONEY).alias("gross_profit")))
+                        "category", "total_qty", "revenue", _profit_by_id().cast(MONEY).alias("gross_profit")))
     return KeptReport(agg, finish, ("month_dt", "store_id", "product_id"))
 
 
 def promo_effectiveness(sales: DataFrame, dims: RetailTables, no_promo: str = NO_PROMO) -> KeptReport:
-    promos = dims.promotions.select("promo_id", F.col("promo_name").alias("_name"))
-    agg = (distinct_lines(sales).join(promos, "promo_id", "left")
-           .groupBy(F.coalesce(F.col("_name"), F.lit(no_promo)).alias("promo_name"))
+    """Totals per promotion id kept in state; names join, and ids of one name meet, when publishing."""
+    agg = (distinct_lines(sales).groupBy("promo_id")
            .agg(F.count(F.lit(1)).alias("sales_rows"),
                 units_sum("qty").alias("units_sold"),
                 money_sum(line_revenue()).alias("revenue"),
-                F.sum("sale_price").alias("_price_sum"),
-                F.count("sale_price").alias("_price_n")))
+                F.sum("sale_price").alias("price_sum"),
+                F.count("sale_price").alias("prices")))
+    promos = dims.promotions.select("promo_id", "promo_name")
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.select("promo_name", "sales_rows", "units_sold", "revenue",
-                         exact_mean("_price_sum", "_price_n").alias("avg_sale_price"))
+        return (df.join(promos, "promo_id", "left")
+                .groupBy(F.coalesce("promo_name", F.lit(no_promo)).alias("promo_name"))
+                .agg(F.sum("sales_rows").alias("sales_rows"), units_sum("units_sold").alias("units_sold"),
+                     money_sum(F.col("revenue")).alias("revenue"),
+                     exact_mean(F.sum("price_sum"), F.sum("prices")).alias("avg_sale_price")))
     return KeptReport(agg, finish)
 
 
-def _city_daily(sales: DataFrame, dims: RetailTables) -> DataFrame:
-    return (distinct_lines(sales).join(dims.stores.select("store_id", "city"), "store_id")
-            .groupBy("sale_dt", "city")
-            .agg(money_sum(line_revenue()).alias("daily_revenue")))
-
-
 def running_revenue(sales: DataFrame, dims: RetailTables) -> KeptReport:
-    """Daily revenue per city kept in state; running totals are taken per snapshot."""
-    return KeptReport(_city_daily(sales, dims), with_running_revenue)
+    """Daily revenue per store kept in state; cities and running totals are worked out when publishing."""
+    agg = (distinct_lines(sales).groupBy("sale_dt", "store_id")
+           .agg(money_sum(line_revenue()).alias("revenue")))
+    stores = dims.stores.select("store_id", "city")
+
+    def finish(df: DataFrame) -> DataFrame:
+        return with_running_revenue(df.join(stores, "store_id").groupBy("sale_dt", "city").agg(
+            money_sum(F.col("revenue")).alias("daily_revenue")))
+    return KeptReport(agg, finish, ("sale_dt", "store_id"))
 
 
 def avg_receipt_by_city(sales: DataFrame, dims: RetailTables) -> KeptReport:
+    """Totals per store kept in state; stores of one city meet when publishing."""
     rev = line_revenue()
-    agg = (distinct_lines(sales).join(dims.stores.select("store_id", "city"), "store_id")
-           .groupBy("city")
+    agg = (distinct_lines(sales).groupBy("store_id")
            .agg(F.count(F.lit(1)).alias("sales_rows"), money_sum(rev).alias("revenue"),
-                F.count(rev).alias("_n")))
+                F.count(rev).alias("receipts")))
+    stores = dims.stores.select("store_id", "city")
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.select("city", "sales_rows", "revenue",
-                         exact_mean("revenue", "_n").alias("avg_receipt"))
+        return (df.join(stores, "store_id").groupBy("city")
+                .agg(F.sum("sales_rows").alias("sales_rows"), money_sum(F.col("revenue")).alias("revenue"),
+                     exact_mean(F.sum("revenue"), F.sum("receipts")).alias("avg_receipt")))
     return KeptReport(agg, finish)
 
 
 def top_products_by_city(sales: DataFrame, dims: RetailTables, n: int = 3) -> KeptReport:
-    """Revenue per city and product name kept in state; the top-n is cut per snapshot."""
-    agg = (distinct_lines(sales)
-           .join(dims.stores.select("store_id", "city"), "store_id")
-           .join(dims.products.select("product_id", "product_name", "category"), "product_id")
-           .groupBy("city", "product_name", "category")
+    """Revenue per store and product kept in state by id; labels join and the top-n is cut when publishing."""
+    agg = (distinct_lines(sales).groupBy("store_id", "product_id")
            .agg(money_sum(line_revenue()).alias("revenue")))
-    return KeptReport(agg, lambda df: rank_top_per_city(df, n), ("city", "product_name", "category"))
+    stores = dims.stores.select("store_id", "city")
+    products = dims.products.select("product_id", "product_name", "category")
+
+    def finish(df: DataFrame) -> DataFrame:
+        per_name = (df.join(stores, "store_id").join(products, "product_id")
+                    .groupBy("city", "product_name", "category")
+                    .agg(money_sum(F.col("revenue")).alias("revenue")))
+        return rank_top_per_city(per_name, n)
+    return KeptReport(agg, finish, ("store_id", "product_id"))
 
 
 def duplicate_sales(sales: DataFrame) -> KeptReport:

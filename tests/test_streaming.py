@@ -119,6 +119,15 @@ def test_restart_counts_each_line_once(spark, scratch, name):
     assert_same_frames(run(), expected(spark, name, small_dir()))
 
 
+@pytest.mark.parametrize("name", ["daily_store_sales", "monthly_sales", "promo_effectiveness", "running_revenue",
+                                  "avg_receipt_by_city", "top_products_by_city"])
+def test_lines_are_summed_before_they_meet_a_dimension(spark, name):
+    """Best sellers and large stores are thus never gathered line by line for a join."""
+    lines = core.read_stream(spark, os.path.join(small_dir(), "retail_sales.parquet"), S.SALES)
+    report = getattr(sr, name)(lines, read_tables(spark, small_dir()))
+    assert "Join" not in report.aggregate._jdf.queryExecution().analyzed().toString()
+
+
 def test_micro_batch_stores_only_changed_groups(spark, scratch):
     """A late line for one month leaves the stored groups of all other months alone."""
     landing, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
