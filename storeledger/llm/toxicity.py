@@ -121,6 +121,18 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
         F.xxhash64("text").alias("row"), "text", "toxic"), "labelled_sample")
 
 
+def _harmless_phrases(places: DataFrame, lexicon: list[str], min_places: int = 4) -> list[str]:
+    """Lexicon words with the word before or after, where only clean texts have them, in ``min_places`` or more."""
+    if not lexicon:
+        return []
+    before, word, after = (F.split_part("place", F.lit(" "), F.lit(i)) for i in (1, 2, 3))
+    phrases = places.where(word.isin(lexicon)).select("toxic", F.explode(F.array_compact(F.array(
+        F.when(before != "-", F.concat_ws(" ", before, word)),
+        F.when(after != "-", F.concat_ws(" ", word, after))))).alias("phrase"))
+    clean = phrases.groupBy("phrase").agg(F.max("toxic").alias("toxic"), F.count("*").alias("places"))
+    return sorted(row.phrase for row in clean.where((F.col("toxic") == 0) & (F.col("places") >= min_places)).collect())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_precision: float = 0.8,
                  min_share: float = 0.005, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
@@ -128,7 +140,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min
     The fit uses about ``max_rows`` labelled documents, chosen by a hash of
     doc_id and so the same in every run. A word enters the lexicon if at least
     ``min_precision`` of the texts with it are toxic, and if those are at least
-    four and ``min_share`` of the toxic texts. A word between the same two
+    four and ``min_share`` of the toxic texts; it must also be commoner in toxic
+    texts than in others and have 3 to 30 letters. Phrases in which only clean
+    texts use such a word join ``exceptions``. A word between the same two
     neighbours counts once, so that many copies of one text weigh no more than
     the text itself. Null labels and texts are left out, a document labelled
     both ways counts as toxic, and without toxic rows the lexicon is empty.
@@ -145,7 +159,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min
                           & (F.col("bad") >= min_precision * (F.col("bad") + F.col("good")))).collect()
     prior = math.log((size.toxic + 0.5) / (size.texts - size.toxic + 0.5))
     weights = {row.word: math.log((row.bad + 0.5) / (row.good + 0.5)) - prior for row in chosen}
-    model = ToxicityModel(weights, tuple(exceptions))
+    # Where most texts are toxic, a word can be rarer in them than in the others.
+    weights = {word: weight for word, weight in weights.items() if weight > 0}
+    model = ToxicityModel(weights, (*exceptions, *_harmless_phrases(once, list(weights))))
     found = sample.select("toxic", _both_features(F.col("text"), model).alias("features")).toPandas()
     if not len(found):
         return model
