@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from storeledger.llm.tokens import encode_texts
+from storeledger.llm.tokens import encode_texts, forget_words
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, token_bytes binary")
@@ -129,6 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int
                     new.append((count, len(ids) + 1, silent))
                     count += 1
                 yield placed(new, last=False)
+        forget_words(tokenizer)
         yield placed([], last=True)
 
     columns = ["doc_id", "text"] + ([prompt_chars] if prompt_chars else [])

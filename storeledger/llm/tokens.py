@@ -84,6 +84,13 @@ def _loaded(path: str) -> tuple[Tokenizer, KnownWords]:
     return tokenizer, KnownWords(tokenizer)
 
 
+def forget_words(path: str) -> None:
+    """Give back the memory of encoded words, for workers that go on with other work."""
+    known = _loaded(path)[1]
+    known.clear()
+    known.merged.clear()
+
+
 def vocabulary_size(path: str) -> int:
     return _loaded(path)[0].get_vocab_size(with_added_tokens=True)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds the memory
 # a task needs by the longest single text rather than by the Arrow batch.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 WORD_BASE = 0x9E3779B97F4A7C15
 GRAM_BASE = 0xC2B2AE3D27D4EB4F
 
