@@ -74,10 +74,10 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["vec_id", "code", "overlap"])
 
 
-def _search(k: int, error_bounds: float):
+def _search(guesses: int, error_bounds: float):
     """Search one block of codes for one block of queries.
 
-    Queries without a ``least`` cosine get their ``k`` best estimates. The
+    Queries without a ``least`` cosine get their best ``guesses`` by estimate. The
     others get every code whose estimate plus error reaches it.
     """
     def run(held: pa.Table, asked: pa.Table) -> pa.Table:
@@ -95,7 +95,7 @@ def _search(k: int, error_bounds: float):
                 some = own[first:first + 16]
                 guessed[some[:, None] == ids] = -np.inf
                 if np.isnan(least[first]):
-                    at = np.argpartition(-guessed, min(k, len(ids)) - 1, axis=1)[:, :k]
+                    at = np.argpartition(-guessed, min(guesses, len(ids)) - 1, axis=1)[:, :guesses]
                     query, at = np.repeat(np.arange(len(some)), at.shape[1]), at.ravel()
                 else:
                     query, at = np.nonzero(guessed + error_bounds * error >= least[first:first + 16, None] - 1e-6)
@@ -147,6 +147,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, error_b
     deviations.
     """
     folder = new_run_dir(vectors.sparkSession, "llm")
+    # The best of more guesses set a higher limit, which spares many full vectors.
+    guesses = 8 * k
     usable = _usable(vectors, is_query)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = stored(usable.select("vec_id", "embedding").withColumn("copy", F.dense_rank().over(copies)).where(
@@ -174,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, error_b
         held = codes.select("*", block("vec_id", blocks).alias("block"), every(query_blocks).alias("query_block"))
         asks = limited.select("*", every(blocks).alias("block"), block("own", query_blocks).alias("query_block"))
         return held.groupBy("block", "query_block").cogroup(
-            asks.groupBy("block", "query_block")).applyInArrow(_search(k, error_bounds), PAIRS)
+            asks.groupBy("block", "query_block")).applyInArrow(_search(guesses, error_bounds), PAIRS)
 
     def exact(pairs: DataFrame) -> DataFrame:
         return pairs.select("own", "vec_id").join(distinct.select("vec_id", "embedding"), "vec_id").join(
@@ -183,10 +185,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, error_b
 
     guess = Window.partitionBy("own").orderBy(F.desc("estimate"), "vec_id")
     best = search(queries.withColumn("least", F.lit(float("nan")))).withColumn(
-        "place", F.row_number().over(guess)).where(F.col("place") <= k)
+        "place", F.row_number().over(guess)).where(F.col("place") <= guesses)
     # With fewer than k other vectors, all of them are near enough.
     limits = exact(best).groupBy("own").agg(
-        F.when(F.count("*") == k, F.min("score")).otherwise(F.lit(-2.0)).alias("least"))
+        F.coalesce(F.get(F.sort_array(F.collect_list("score"), False), F.lit(k - 1)), F.lit(-2.0)).alias("least"))
     limited = stored(queries.join(limits, "own"), "limits", folder)
     itself = queries.select("own", F.col("own").alias("vec_id"))
     scored = exact(search(limited).select("own", "vec_id").union(itself)).join(
