@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import (
-    approx, assortment, forecast, inventory, promotions, quality, rankings, reconciliation, sales,
+    approx, assortment, forecast, growth, inventory, promotions, quality, rankings, reconciliation, sales,
     stock_flow,
 )
 from storeledger.plans import intake as intake_jobs
@@ -241,3 +241,13 @@ def promo_discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units each store will sell on each of the 28 days after 3 December 2026."""
     return forecast.forecast_store_units(read_tables(spark, tables_dir))
+
+
+def like_for_like_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per city against a year earlier, over stores trading in both months."""
+    return growth.like_for_like_revenue(read_tables(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's revenue change over a year, split into price, volume and range."""
+    return growth.revenue_change_drivers(read_tables(spark, tables_dir))

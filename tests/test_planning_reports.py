@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.functions.running import with_total_before
-from storeledger.operators import assortment, cube, forecast, naming, promotions, stock_flow
+from storeledger.operators import assortment, cube, forecast, growth, naming, promotions, stock_flow
 from storeledger.plans import intake as intake_jobs
 from storeledger.plans import intake_repairs
 from storeledger.plans import warehouse as wh
@@ -55,6 +55,28 @@ def test_product_classes_keep_ties_together(spark):
     assert {r["abc_class"] for r in unsold.collect()} == {"C"}
 
 
+def test_growth_counts_stores_trading_in_both_years(spark):
+    old, new = d(2025, 1, 31), d(2026, 1, 2)
+    lines = [line(1, old, 1, 1, 10, "10"), line(2, old, 3, 1, None), line(3, d(2025, 3, 1), 2, 1, 1),
+             line(4, new, 1, 1, 3, "50"), line(4, new, 1, 1, 3, "50"), line(5, new, 2, 1, 999),
+             line(6, new, 3, 1, 1, "5"), line(7, None, 1, 1, 7)]
+    found = growth.like_for_like_revenue(model(spark, lines))
+    assert sorted(map(tuple, found.collect())) == [
+        (d(2026, 1, 1), "Сочи", 1, D("5.00"), None, None),
+        (d(2026, 1, 1), "Тверь", 1, D("150.00"), D("100.00"), D("50.00"))]
+
+
+def test_revenue_change_by_price_volume_and_range(spark):
+    # Product 1 cost 10 / 3 = 3.33 a unit, and 4 units make 13.32 at that price. Product 2 was dropped.
+    old, new = d(2025, 1, 31), d(2026, 1, 2)
+    lines = [line(1, old, 1, 1, 1, "4"), line(2, old, 9, 1, 2, "3"), line(3, old, 1, 2, 1, "7"),
+             line(4, new, 1, 1, 4, "5"), line(4, new, 1, 1, 4, "5"), line(5, new, 1, 3, 1, "50"),
+             line(6, new, 1, 1, None, "9")]
+    found = growth.revenue_change_drivers(model(spark, lines))
+    assert list(map(tuple, found.collect())) == [
+        (d(2026, 1, 1), "Аксессуары", D("20.00"), D("17.00"), D("6.68"), D("3.32"), D("-7.00"))]
+
+
 def test_total_before_over_many_ranges(spark):
     numbers = spark.range(1, 1001).repartition(7)
     found = with_total_before(numbers, F.desc("id"), "id", "before")
