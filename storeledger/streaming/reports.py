@@ -1,20 +1,15 @@
 """Reports kept current while sale lines and stock counts arrive.
 
 Each function takes the arriving stream(s) and the static dimensions and
-returns the streaming aggregate plus the function that turns its groups into
+returns how to sum it by group plus the function that turns the groups into
 the finished report; ``core.drain`` runs them. The final report equals the
 batch report over the same lines.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeledger.functions.measures import (
     exact_mean, line_revenue, money_sum, units_sum,
@@ -22,11 +17,13 @@ from storeledger.functions.measures import (
 from storeledger.operators.rankings import rank_top_per_city, with_running_revenue
 from storeledger.sources.schemas import MONEY, NO_PROMO
 from storeledger.sources.tables import RetailTables
-from storeledger.streaming.core import KeptReport
+from storeledger.streaming.core import KeptReport, SummedReport
 
 
-def distinct_lines(sales: DataFrame) -> DataFrame:
-    """Each sale_id once, however many times it is delivered."""
+def distinct_lines(sales: DataFrame, *columns: str) -> DataFrame:
+    """Each sale_id once, however many times it is delivered; with ``columns`` alone, if given."""
+    if columns:
+        sales = sales.select("sale_id", *columns)
     return sales.dropDuplicates(["sale_id"])
 
 
@@ -39,6 +36,11 @@ def _profit_by_id() -> Column:
     return F.col("revenue") - F.col("cost_price") * F.col("revenue_units")
 
 
+def _product_sums() -> tuple[Column, ...]:
+    return (units_sum("qty").alias("total_qty"), money_sum(line_revenue()).alias("revenue"),
+            units_sum(_priced_units()).alias("revenue_units"))
+
+
 def daily_store_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
     """Totals per (day, store, product) kept in state by id; unit costs and labels join when publishing.
 
@@ -149,6 +151,16 @@ def duplicate_sales(sales: DataFrame) -> KeptReport:
     return KeptReport(agg.filter(F.col("cnt") > 1), lambda df: df, key)
 
 
+def _lines_and_counts(sales: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sale lines and stock counts as one stream, so that arrival order does not matter."""
+    key = ("sale_dt", "store_id", "product_id")
+    lines = distinct_lines(sales.filter(F.col("sale_dt").isNotNull()), *key, "qty").select(
+        *key, "qty", F.lit(None).cast("int").alias("stock_qty"), F.lit(True).alias("is_line"))
+    return lines.unionByName(counts.select(
+        F.col("snapshot_dt").alias("sale_dt"), "store_id", "product_id",
+        F.lit(None).cast("int").alias("qty"), "stock_qty", F.lit(False).alias("is_line")))
+
+
 def oversold_stock(sales: DataFrame, counts: DataFrame) -> KeptReport:
     """Sales and stock counts in one keyed aggregate, so arrival order does not matter.
 
@@ -182,51 +194,23 @@ POSITION_STATE = "count_day int, counted int, days array<int>, units array<bigin
 POSITION_ROWS = "store_id bigint, product_id bigint, count_day int, counted int, sold_since bigint"
 
 
-def _advance_position(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take what arrived for one store and product into its state.
-
-    The state holds the latest count and the units sold per day since. A later
-    count drops the days before it, so the state stays as short as the time
-    between counts. Late rows before the latest count change nothing.
-    """
-    count_day, counted, days, units = state.get if state.exists else (None, None, [], [])
-    sold = Counter(dict(zip(days, units)))
-    for rows in arrived:
-        for day, qty, stock in zip(rows["day"], rows["qty"], rows["stock"]):
-            if qty is not None and qty == qty:
-                sold[int(day)] += int(qty)
-            elif count_day is None or (day, stock) > (count_day, counted):
-                count_day, counted = int(day), int(stock)
-    if count_day is not None:
-        sold = Counter({day: qty for day, qty in sold.items() if day >= count_day})
-    state.update((count_day, counted, list(sold), list(sold.values())))
-    if count_day is not None:
-        yield pd.DataFrame({"store_id": [key[0]], "product_id": [key[1]], "count_day": [count_day],
-                            "counted": [counted], "sold_since": [sum(sold.values())]})
-
-
-def stock_position(sales: DataFrame, counts: DataFrame) -> KeptReport:
+def stock_position(sales: DataFrame, counts: DataFrame) -> SummedReport:
     """Stock on hand per store and product: the latest count less the units sold since.
 
     A count is taken before its day's sales; the largest of one day counts. Both
-    streams may be late and out of order.
+    streams may be late and out of order, so units and counts are stored per day.
     """
-    pair = ("store_id", "product_id")
-    lines = (distinct_lines(sales).filter(F.col("sale_dt").isNotNull() & F.col("qty").isNotNull())
-             .select(*pair, F.unix_date("sale_dt").alias("day"), F.col("qty").cast("double"),
-                     F.lit(None).cast("double").alias("stock")))
-    counted = (counts.filter(F.col("stock_qty").isNotNull())
-               .select(*pair, F.unix_date("snapshot_dt").alias("day"),
-                       F.lit(None).cast("double").alias("qty"), F.col("stock_qty").cast("double").alias("stock")))
-    positions = (lines.unionByName(counted).groupBy(*pair)
-                 .applyInPandasWithState(_advance_position, POSITION_ROWS, POSITION_STATE,
-                                         "update", GroupStateTimeout.NoTimeout))
+    key, pair = ("sale_dt", "store_id", "product_id"), ("store_id", "product_id")
+    sums = (units_sum("qty").alias("units"), F.max("stock_qty").alias("stock"))
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.select(*pair, F.date_from_unix_date("count_day").alias("count_dt"),
-                         F.col("counted").alias("counted_stock"), "sold_since",
-                         (F.col("counted") - F.col("sold_since")).alias("on_hand"))
-    return KeptReport(positions, finish, pair)
+        counted = F.when(F.col("stock").isNotNull(), F.col("sale_dt"))
+        days = df.withColumn("count_dt", F.max(counted).over(Window.partitionBy(*pair)))
+        sold_since = F.coalesce(F.sum("units"), F.lit(0))
+        return (days.filter(F.col("sale_dt") >= F.col("count_dt")).groupBy(*pair, "count_dt")
+                .agg(F.max("stock").alias("counted_stock"), sold_since.alias("sold_since"))
+                .withColumn("on_hand", F.col("counted_stock") - F.col("sold_since")))
+    return SummedReport(_lines_and_counts(sales, counts), key, sums, finish, largest=("stock",))
 
 
 def low_stock_alerts(counts: DataFrame, dims: RetailTables, threshold: int = 10) -> DataFrame:

@@ -186,3 +186,14 @@ def test_intake_stream_restart_appends_once(spark, scratch):
     stored = intake_jobs.read_stored_sales(spark, warehouse)
     assert stored.select("sale_id").distinct().count() == stored.count() - \
         tables.sales.count() + tables.sales.select("sale_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["stock_position"])
+def test_state_holds_sale_ids_alone(spark, scratch, name):
+    """Groups are summed in stored files, so that no micro-batch looks each of them up in state."""
+    tables = {"sales": ("retail_sales", S.SALES), "counts": ("inventory_snapshots", S.INVENTORY_SNAPSHOTS)}
+    streams_of = {k: core.read_stream(spark, os.path.join(small_dir(), f"{t}.parquet"), schema)
+                  for k, (t, schema) in tables.items()}
+    others = {"duplicate_sales": [], "oversold_stock": [streams_of["counts"]], "stock_position": [streams_of["counts"]]}
+    core.drain(getattr(sr, name)(streams_of["sales"], *others.get(name, [read_tables(spark, small_dir())])), scratch)
+    assert os.listdir(os.path.join(scratch, "checkpoint", "state")) == ["0"]
