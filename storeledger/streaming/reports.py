@@ -63,16 +63,13 @@ def daily_store_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
     return KeptReport(agg, finish, ("sale_dt", "store_id", "product_id"))
 
 
-def monthly_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
-    """Totals per (month, store, product) kept in state by id; labels and unit costs join at the end.
+def monthly_sales(sales: DataFrame, dims: RetailTables) -> SummedReport:
+    """Totals per (month, store, product), stored by id; labels and unit costs join at the end.
 
     ``revenue_units`` are the units of lines that have a price.
     """
-    agg = (distinct_lines(sales)
-           .withColumn("month_dt", F.trunc("sale_dt", "month"))
-           .groupBy("month_dt", "store_id", "product_id")
-           .agg(units_sum("qty").alias("total_qty"), money_sum(line_revenue()).alias("revenue"),
-                units_sum(_priced_units()).alias("revenue_units")))
+    key = ("month_dt", "store_id", "product_id")
+    lines = distinct_lines(sales.withColumn("month_dt", F.trunc("sale_dt", "month")), *key, "qty", "sale_price")
     stores = dims.stores.select("store_id", "city")
     products = dims.products.select("product_id", "product_name", "category", "cost_price")
 
@@ -80,7 +77,7 @@ def monthly_sales(sales: DataFrame, dims: RetailTables) -> KeptReport:
         return (df.join(stores, "store_id").join(products, "product_id")
                 .select("month_dt", "store_id", "city", "product_id", "product_name",
                         "category", "total_qty", "revenue", _profit_by_id().cast(MONEY).alias("gross_profit")))
-    return KeptReport(agg, finish, ("month_dt", "store_id", "product_id"))
+    return SummedReport(lines, key, _product_sums(), finish)
 
 
 def promo_effectiveness(sales: DataFrame, dims: RetailTables, no_promo: str = NO_PROMO) -> KeptReport:
