@@ -188,7 +188,8 @@ def test_intake_stream_restart_appends_once(spark, scratch):
         tables.sales.count() + tables.sales.select("sale_id").distinct().count()
 
 
-@pytest.mark.parametrize("name", ["stock_position", "monthly_sales", "duplicate_sales", "oversold_stock"])
+@pytest.mark.parametrize("name", ["stock_position", "monthly_sales", "duplicate_sales", "oversold_stock",
+                                  "running_revenue"])
 def test_state_holds_sale_ids_alone(spark, scratch, name):
     """Groups are summed in stored files, so that no micro-batch looks each of them up in state."""
     tables = {"sales": ("retail_sales", S.SALES), "counts": ("inventory_snapshots", S.INVENTORY_SNAPSHOTS)}
