@@ -126,10 +126,10 @@ def avg_receipt_by_city(sales: DataFrame, dims: RetailTables) -> KeptReport:
     return KeptReport(agg, finish)
 
 
-def top_products_by_city(sales: DataFrame, dims: RetailTables, n: int = 3) -> KeptReport:
-    """Revenue per store and product kept in state by id; labels join and the top-n is cut when publishing."""
-    agg = (distinct_lines(sales).groupBy("store_id", "product_id")
-           .agg(money_sum(line_revenue()).alias("revenue")))
+def top_products_by_city(sales: DataFrame, dims: RetailTables, n: int = 3) -> SummedReport:
+    """Revenue per store and product, stored by id; labels join and the top-n is cut when publishing."""
+    key = ("store_id", "product_id")
+    lines = distinct_lines(sales, *key, "qty", "sale_price")
     stores = dims.stores.select("store_id", "city")
     products = dims.products.select("product_id", "product_name", "category")
 
@@ -138,7 +138,7 @@ def top_products_by_city(sales: DataFrame, dims: RetailTables, n: int = 3) -> Ke
                     .groupBy("city", "product_name", "category")
                     .agg(money_sum(F.col("revenue")).alias("revenue")))
         return rank_top_per_city(per_name, n)
-    return KeptReport(agg, finish, ("store_id", "product_id"))
+    return SummedReport(lines, key, (money_sum(line_revenue()).alias("revenue"),), finish)
 
 
 def duplicate_sales(sales: DataFrame) -> SummedReport:
