@@ -189,7 +189,7 @@ def test_intake_stream_restart_appends_once(spark, scratch):
 
 
 @pytest.mark.parametrize("name", ["stock_position", "monthly_sales", "duplicate_sales", "oversold_stock",
-                                  "running_revenue", "top_products_by_city"])
+                                  "running_revenue", "top_products_by_city", "daily_store_sales"])
 def test_state_holds_sale_ids_alone(spark, scratch, name):
     """Groups are summed in stored files, so that no micro-batch looks each of them up in state."""
     tables = {"sales": ("retail_sales", S.SALES), "counts": ("inventory_snapshots", S.INVENTORY_SNAPSHOTS)}
