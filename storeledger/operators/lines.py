@@ -18,14 +18,17 @@ from storeledger.sources.tables import RetailTables
 MONTH_COLUMNS = {"sale_dt": "sale_month", "snapshot_dt": "snapshot_month"}
 
 
-def sale_lines(tables: RetailTables, columns: list[str], where: Column | None = None) -> DataFrame:
+def sale_lines(tables: RetailTables, columns: list[str], where: Column | None = None,
+               together: list[str] | None = None) -> DataFrame:
     """Distinct sale lines restricted to ``columns`` (plus sale_id).
 
     Rows sharing a sale_id are identical, so removing repeated rows over the
     projected columns keeps exactly one row per sale_id. The shuffle is keyed
     by the row, which includes sale_id, so it spreads evenly over tasks
     however skewed stores, products or dates are, and needs no per-column
-    aggregation buffers.
+    aggregation buffers. ``together`` names columns to deal lines by instead,
+    where groups of them are small; an aggregate by these columns then moves
+    no line again.
     """
     cols = ["sale_id"] + [c for c in columns if c != "sale_id"]
     df = tables.sales
@@ -33,7 +36,7 @@ def sale_lines(tables: RetailTables, columns: list[str], where: Column | None =
         df = df.filter(where)
     df = df.select(*cols)
     if not tables.sales_ids_unique:
-        df = df.distinct()
+        df = (df.repartition(*together) if together else df).distinct()
     return df
 
 
@@ -58,7 +61,9 @@ def id_totals(tables: RetailTables, keys: list[str], where: Column | None = None
     ``revenue_units`` are the units of lines that have a price: a product's
     gross profit is revenue less its unit cost for each of them.
     """
-    lines = sale_lines(tables, [*keys, "qty", "sale_price"], where)
+    # One product in one store has few lines, so these can be dealt by the key at once.
+    together = keys if {"store_id", "product_id"} <= set(keys) else None
+    lines = sale_lines(tables, [*keys, "qty", "sale_price"], where, together)
     revenue = F.col("qty") * F.col("sale_price")
     return lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("units"),

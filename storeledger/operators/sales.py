@@ -68,9 +68,8 @@ def monthly_sales(tables: RetailTables) -> DataFrame:
     month_dt is the first day of the month. This is also the content of the
     stored monthly summary.
     """
-    sold = sale_lines(tables, ["sale_dt", "store_id", "product_id", "qty", "sale_price"]).withColumn(
-        "sale_dt", F.trunc("sale_dt", "month"))
-    months = id_totals(tables.with_sales(sold, ids_unique=True), ["sale_dt", "store_id", "product_id"])
+    sold = tables.sales.withColumn("sale_dt", F.trunc("sale_dt", "month"))
+    months = id_totals(tables.with_sales(sold, tables.sales_ids_unique), ["sale_dt", "store_id", "product_id"])
     return (months.join(products_of(tables, "product_name", "category", "cost_price"), "product_id")
             .join(stores_of(tables, "city"), "store_id")
             .select(F.col("sale_dt").alias("month_dt"), "store_id", "city", "product_id",

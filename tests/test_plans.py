@@ -5,7 +5,9 @@ import os
 
 import pytest
 
+from storeledger.operators.lines import id_totals
 from storeledger.plans import reports
+from storeledger.sources.tables import read_tables
 from tests.conftest import data_root
 
 REPORTS = [n for n, fn in vars(reports).items()
@@ -64,3 +66,9 @@ def test_fact_to_fact_join_is_between_aggregates(spark):
     # Sales reduced to units per (day, store, product); counts to n and max stock.
     assert "HashAggregate(keys=[sale_dt" in below and "functions=[sum(qty" in below
     assert "HashAggregate(keys=[snapshot_dt" in below and "max(stock_qty" in below
+
+
+def test_lines_of_a_product_in_a_store_move_once(spark):
+    """Copies of a line are dropped, and the others summed, where the first shuffle put them."""
+    plan = executed_plan(id_totals(read_tables(spark, folder()), ["store_id", "product_id"]))
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
