@@ -1,8 +1,13 @@
-"""Monthly sales at every level of place and assortment."""
+"""Monthly sales at every level of place and assortment.
+
+Places nest as region, city and store, products as category and brand, and each
+has the level ``all``. Sale lines are summed once, to the finest level. Every other
+level is summed from the next finer one, so rows get fewer from level to level.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.measures import money_sum, units_sum
@@ -11,48 +16,48 @@ from storeledger.sources.tables import RetailTables
 
 PLACE = ["region", "city", "store_id"]
 PRODUCT = ["category", "brand"]
+# Name of the level that is grouped by the first 0, 1, 2... of these columns.
+PLACE_LEVELS = ["all", "region", "city", "store"]
+PRODUCT_LEVELS = ["all", "category", "brand"]
 CUBE_COLUMNS = ["month_dt", "place_level", *PLACE, "product_level", *PRODUCT,
                 "sales_rows", "total_qty", "revenue", "gross_profit"]
 
 
-def _level(columns: list[str], names: list[str]) -> Column:
-    """Name of the deepest of ``columns`` that a row is grouped by, or ``all``.
-
-    Told from the grouping and not from the values, since stored values may be null.
-    """
-    level = F.lit("all")
-    for column, name in zip(columns, names):
-        level = F.when(F.grouping(column) == 0, name).otherwise(level)
-    return level
+def _sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.sum("sales_rows").alias("sales_rows"), units_sum("total_qty").alias("total_qty"),
+        money_sum(F.col("revenue")).alias("_revenue"), money_sum(F.col("gross_profit")).alias("gross_profit"),
+    ).withColumnRenamed("_revenue", "revenue")
 
 
-def sales_cube(tables: RetailTables) -> DataFrame:
-    """Lines, units, revenue and gross profit per month for all pairs of levels.
+def finest_level(tables: RetailTables) -> DataFrame:
+    """Lines, units, revenue and gross profit per month, store, category and brand.
 
-    Places nest as region, city and store, products as category and brand, and
-    each has the level ``all``. Sale lines are summed once, to the finest level;
-    the twelve groupings are made from those totals. Lines of unknown stores or
-    products are left out.
+    Lines of unknown stores or products are left out. Stores are labelled after
+    the sums, so that their texts are not moved with every line.
     """
-    tables_months = tables.with_sales(tables.sales.withColumn("month_dt", F.trunc("sale_dt", "month")),
-                                      tables.sales_ids_unique)
-    totals = (id_totals(tables_months, ["month_dt", "store_id", "product_id"])
-              .join(stores_of(tables, "region", "city"), "store_id")
+    months = tables.with_sales(tables.sales.withColumn("month_dt", F.trunc("sale_dt", "month")),
+                               tables.sales_ids_unique)
+    totals = (id_totals(months, ["month_dt", "store_id", "product_id"])
               .join(products_of(tables, *PRODUCT, "cost_price"), "product_id")
-              .withColumn("profit", F.col("revenue") - F.col("cost_price") * F.col("revenue_units")))
-    keys = ["month_dt", *PLACE, *PRODUCT]
-    finest = totals.groupBy(*keys).agg(
-        F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-        money_sum(F.col("revenue")).alias("revenue"), money_sum(F.col("profit")).alias("profit"))
-    levels = [["month_dt", *PLACE[:place], *PRODUCT[:product]]
-              for place in range(len(PLACE) + 1) for product in range(len(PRODUCT) + 1)]
-    return finest.groupingSets(levels, *keys).agg(
-        _level(PLACE, ["region", "city", "store"]).alias("place_level"),
-        _level(PRODUCT, ["category", "brand"]).alias("product_level"),
-        F.sum("lines").alias("sales_rows"), units_sum("units").alias("total_qty"),
-        money_sum(F.col("revenue")).alias("_revenue"),
-        money_sum(F.col("profit")).alias("gross_profit"),
-    ).withColumnRenamed("_revenue", "revenue").select(*CUBE_COLUMNS)
+              .select("month_dt", "store_id", *PRODUCT, F.col("lines").alias("sales_rows"),
+                      F.col("units").alias("total_qty"), "revenue",
+                      (F.col("revenue") - F.col("cost_price") * F.col("revenue_units")).alias("gross_profit")))
+    return (_sums(totals, ["month_dt", "store_id", *PRODUCT])
+            .join(stores_of(tables, "region", "city"), "store_id"))
+
+
+def coarser_level(finer: DataFrame, places: int, products: int) -> DataFrame:
+    """Sums of a finer level by the first ``places`` columns of place and ``products`` of assortment."""
+    return _sums(finer, ["month_dt", *PLACE[:places], *PRODUCT[:products]])
+
+
+def level_columns(level: DataFrame) -> DataFrame:
+    """A level with all columns of the cube but the names of levels; those below it are null."""
+    kinds = {"store_id": "bigint"}
+    return level.select(*[
+        F.col(c) if c in level.columns else F.lit(None).cast(kinds.get(c, "string")).alias(c)
+        for c in CUBE_COLUMNS if c not in ("place_level", "product_level")])
 
 
 # Independent statement of the cube in DuckDB SQL, over views named after the

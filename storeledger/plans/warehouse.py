@@ -173,10 +173,24 @@ def read_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
 def publish_sales_cube(tables: RetailTables, path: str) -> None:
     """Store the sales cube in place of the previous one, with a folder per pair of levels.
 
-    A dashboard that shows one pair of levels reads only its folder.
+    A dashboard that shows one pair of levels reads only its folder. Each pair
+    is summed from a finer one that is stored already.
     """
-    (cube.sales_cube(tables).write.mode("overwrite")
-     .partitionBy("place_level", "product_level").parquet(path))
+    spark = tables.sales.sparkSession
+
+    def folder(place: int, product: int) -> str:
+        return os.path.join(path, f"place_level={cube.PLACE_LEVELS[place]}",
+                            f"product_level={cube.PRODUCT_LEVELS[product]}")
+
+    for place in reversed(range(len(cube.PLACE_LEVELS))):
+        for product in reversed(range(len(cube.PRODUCT_LEVELS))):
+            if product < len(cube.PRODUCT):
+                level = cube.coarser_level(spark.read.parquet(folder(place, product + 1)), place, product)
+            elif place < len(cube.PLACE):
+                level = cube.coarser_level(spark.read.parquet(folder(place + 1, product)), place, product)
+            else:
+                level = cube.finest_level(tables)
+            cube.level_columns(level).write.mode("overwrite").parquet(folder(place, product))
 
 
 def read_sales_cube(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from storeledger.operators.lines import id_totals
 from storeledger.plans import reports
+from storeledger.plans import warehouse as wh
 from storeledger.sources.tables import read_tables
 from tests.conftest import data_root
 
@@ -72,3 +73,11 @@ def test_lines_of_a_product_in_a_store_move_once(spark):
     """Copies of a line are dropped, and the others summed, where the first shuffle put them."""
     plan = executed_plan(id_totals(read_tables(spark, folder()), ["store_id", "product_id"]))
     assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_cube_levels_are_summed_from_stored_ones(spark, scratch, monkeypatch):
+    """Rows are not repeated for every pair of levels: each pair reads the next finer one."""
+    read, coarser = [], wh.cube.coarser_level
+    monkeypatch.setattr(wh.cube, "coarser_level", lambda finer, *at: read.append(finer.inputFiles()) or coarser(finer, *at))
+    wh.publish_sales_cube(read_tables(spark, folder()), os.path.join(scratch, "cube"))
+    assert len(read) == 11 and all("place_level=" in file for files in read for file in files)
