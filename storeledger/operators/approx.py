@@ -17,16 +17,19 @@ from storeledger.operators.lines import id_totals, products_of, stores_of
 from storeledger.operators.rankings import rank_top_per_city
 from storeledger.sources.tables import RetailTables
 
+SKETCH_SIZE = 16
+
 
 def approx_distinct_products_by_city(tables: RetailTables) -> DataFrame:
     """Number of distinct products each city sold.
 
-    Distinct (store, product) pairs, then distinct (city, product) pairs are
-    counted, which is exact. Lines of unknown stores are left out.
+    Each task reads all its lines into one sketch per city, whose size is bounded
+    however many products there are. Counts up to ``2 ** SKETCH_SIZE`` are exact; above
+    that the standard error is 0.4%. Lines of unknown stores are left out.
     """
-    pairs = tables.sales.select("store_id", "product_id").distinct()
-    return (pairs.join(stores_of(tables, "city"), "store_id").select("city", "product_id").distinct()
-            .groupBy("city").agg(F.count("product_id").cast("double").alias("approx_distinct_products"))
+    products = F.theta_sketch_estimate(F.theta_sketch_agg("product_id", SKETCH_SIZE))
+    return (tables.sales.select("store_id", "product_id").join(stores_of(tables, "city"), "store_id")
+            .groupBy("city").agg(products.cast("double").alias("approx_distinct_products"))
             .orderBy(F.desc("approx_distinct_products"), "city"))
 
 

@@ -81,3 +81,9 @@ def test_cube_levels_are_summed_from_stored_ones(spark, scratch, monkeypatch):
     monkeypatch.setattr(wh.cube, "coarser_level", lambda finer, *at: read.append(finer.inputFiles()) or coarser(finer, *at))
     wh.publish_sales_cube(read_tables(spark, folder()), os.path.join(scratch, "cube"))
     assert len(read) == 11 and all("place_level=" in file for files in read for file in files)
+
+
+def test_distinct_products_shuffle_one_row_per_city_and_task(spark):
+    plan = executed_plan(reports.approx_distinct_products_by_city(spark, folder()))
+    assert "hashpartitioning(city" in plan
+    assert "hashpartitioning(store_id" not in plan
