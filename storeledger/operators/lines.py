@@ -8,7 +8,7 @@ applying them first lets them reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.sources.schemas import MONEY
@@ -28,16 +28,20 @@ def sale_lines(tables: RetailTables, columns: list[str], where: Column | None =
     however skewed stores, products or dates are, and needs no per-column
     aggregation buffers. ``together`` names columns to deal lines by instead,
     where groups of them are small; an aggregate by these columns then moves
-    no line again.
+    no line again. Copies are then found by sorting, which takes less memory
+    than hash tables of all lines and leaves them in order for a join.
     """
     cols = ["sale_id"] + [c for c in columns if c != "sale_id"]
     df = tables.sales
     if where is not None:
         df = df.filter(where)
     df = df.select(*cols)
-    if not tables.sales_ids_unique:
-        df = (df.repartition(*together) if together else df).distinct()
-    return df
+    if tables.sales_ids_unique:
+        return df
+    if not together:
+        return df.distinct()
+    copies = Window.partitionBy(*together, *[c for c in cols if c not in together]).orderBy("sale_id")
+    return df.repartition(*together).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def on_days(table: DataFrame, day: str, first, last) -> Column:

@@ -87,3 +87,9 @@ def test_distinct_products_shuffle_one_row_per_city_and_task(spark):
     plan = executed_plan(reports.approx_distinct_products_by_city(spark, folder()))
     assert "hashpartitioning(city" in plan
     assert "hashpartitioning(store_id" not in plan
+
+
+def test_stock_cover_moves_sale_lines_once(spark):
+    plan = executed_plan(reports.stock_cover_days(spark, folder()))
+    moves = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert len([line for line in moves if "store_id" in line or "_store" in line]) == 2  # lines, and stock counts
