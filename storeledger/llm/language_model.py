@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -128,13 +128,14 @@ def train(trusted: DataFrame) -> np.ndarray:
     table, lower = np.full(ALPHABET, 1 / ALPHABET), None
     for order, counts in enumerate(by_order, 1):
         lower = stored(_with_probability(counts, order, lower), f"order_{order}")
-        seen = lower.toPandas()
+        # As columns: a Python object for each value would take many times the memory.
+        seen = {name: column.to_numpy() for name, column in zip(lower.columns, lower.toArrow().columns)}
         rest = np.ones(ALPHABET ** (order - 1))
-        rest[seen.context] = seen.rest
+        rest[seen["context"]] = seen["rest"]
         # Unseen n-grams fall back on the shorter one by what their context leaves.
         shorter = table if order == 1 else np.tile(table, ALPHABET)
         table = np.repeat(rest, ALPHABET) * shorter
-        table[seen.gram] = seen.probability
+        table[seen["gram"]] = seen["probability"]
     return np.log(table).astype(np.float32)
 
 
@@ -275,10 +276,30 @@ def train_words(trusted: DataFrame, spelling: np.ndarray) -> tuple[DataFrame, fl
         if part + halves >= parts:
             remove_run_dir(spark, f"{folder}/pairs/half={part % halves}")
     remove_run_dir(spark, folder)
-    sent.unpersist()
+    sent.destroy()
     return spark.read.schema(shards.schema).parquet(f"{model}/shards"), float(np.log(rest))
 
 
+def _send_common(model: DataFrame, spelling: np.ndarray) -> tuple[Broadcast, int, int]:
+    """Sends to all tasks what they score texts with by themselves; returns that, the number of shards and a filter's bytes.
+
+    That is ``spelling``, the filters of all shards, and the sorted common n-grams with their gains. The driver
+    fetches one shard after another, so that it never holds the filters twice, and keeps nothing once they are sent.
+    """
+    found = model.agg(F.max("shard").alias("last"), F.max(F.length("seen")).alias("width")).first()
+    shards, width = (found.last or 0) + 1, found.width or 1
+    seen, common, gains = np.zeros(shards * width, np.uint8), [], []
+    for row in model.select("shard", "seen", "common", "common_gains").toLocalIterator():
+        seen[row.shard * width:row.shard * width + len(row.seen)] = np.frombuffer(row.seen, np.uint8)
+        common.append(np.frombuffer(row.common, np.int64))
+        gains.append(np.frombuffer(row.common_gains))
+    # The last entry stands behind all n-grams, and for none.
+    common = np.concatenate([*common, [np.iinfo(np.int64).max]])
+    order = np.argsort(common, kind="stable")
+    return model.sparkSession.sparkContext.broadcast(
+        (spelling, seen, common[order], np.concatenate([*gains, [0.0]])[order])), shards, width
+
+
 def surprise(docs: DataFrame, spelling: np.ndarray, model: DataFrame, any_word: float) -> DataFrame:
     """``docs`` with ``size`` in bytes and ``own``, the mean negative log probability of a byte, for ``text``.
 
@@ -287,16 +308,8 @@ def surprise(docs: DataFrame, spelling: np.ndarray, model: DataFrame, any_word:
     has not seen gain nothing, and a filter holds nearly all of them back. The most
     common ones are added up on the spot.
     """
-    held = model.select("shard", "seen", "common", "common_gains").collect()
-    filters = {row.shard: np.frombuffer(row.seen, np.uint8) for row in held}
-    common = np.frombuffer(b"".join(row.common for row in held), np.int64)
-    order = np.argsort(common)
-    common = np.append(common[order], np.iinfo(np.int64).max)
-    common_gains = np.append(np.frombuffer(b"".join(row.common_gains for row in held))[order], 0.0)
-    shards = max(filters, default=0) + 1
+    sent, shards, width = _send_common(model, spelling)
     slices = docs.count() // (SLICE_TEXTS * shards) + 1
-    width = max(map(len, filters.values()), default=1)
-    seen = np.concatenate([filters.get(shard, np.zeros(width, np.uint8)) for shard in range(shards)])
     names = [name for name in docs.columns if name != "text"]
     kinds = StructType([docs.schema[name] for name in names])
     schema = StructType.fromDDL("shard long, slice long, row long, size long, total double, grams binary, "
@@ -304,6 +317,7 @@ def surprise(docs: DataFrame, spelling: np.ndarray, model: DataFrame, any_word:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = TaskContext.get().partitionId() << 33
+        spelling, seen, common, common_gains = sent.value
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())
             for at, bounds, words, before, _, total in _spelled_words(batch["text"], spelling):
