@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeledger.llm.groups import remove_run_dir, stored
-from storeledger.llm.words import GRAM_BASE, SLICE_BYTES, mix, word_slices
+from storeledger.llm.words import GRAM_BASE, SLICE_BYTES, WordSlice, mix, word_slices
 from storeledger.session import new_run_dir
 
 ALPHABET, ORDER = 40, 4
@@ -40,6 +40,9 @@ COMMON_GRAMS, ALL_COMMON_GRAMS = 50_000, 2_000_000
 KEY_BYTES = 5
 # Bits of the filter of seen n-grams, for each of them, and at most in all. A fuller filter only lets more n-grams pass.
 FILTER_BITS, ALL_FILTER_BITS = 16, 1 << 30
+# Texts are scored in this many turns, so that only the n-grams of one turn's texts are shuffled at a time.
+# Fewer texts than ``TURN_TEXTS`` are scored in one.
+TURNS, TURN_TEXTS = 2, 100_000
 # Stands before and behind every text.
 _EDGE = np.uint64(0x5851F42D4C957F2D)
 # Characters of a typical text that are added to each text, since a mean over few characters says little.
@@ -139,17 +142,18 @@ def train(trusted: DataFrame) -> np.ndarray:
     return np.log(table).astype(np.float32)
 
 
-def _spelled_words(texts: pa.Array, spelling: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Slices of texts: first row, bounds, words, words before them, log probability of each spelling and text.
+def _with_edges(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Words of texts and the words before them. The edge behind a text is its last word, and the one before its first."""
+    found = np.insert(words.hashes, words.bounds[1:], _EDGE)
+    return found, np.roll(found, 1)
 
-    The edge behind a text is its last word, and the one before its first.
-    """
+
+def _spelled_words(texts: pa.Array, spelling: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Slices of texts: first row, bounds, words, words before them, log probability of each spelling and text."""
     for (row, grams, _), words in zip(_grams(texts), word_slices(texts), strict=True):
         total = np.concatenate(([0.0], np.cumsum(spelling[grams], dtype=np.float64)))
-        ends = words.bounds[1:]
-        found = np.insert(words.hashes, ends, _EDGE)
-        spelled = np.insert(total[words.ends] - total[words.starts], ends, 0.0)
-        yield row, words.bounds + np.arange(len(words) + 1), found, np.roll(found, 1), spelled, total
+        spelled = np.insert(total[words.ends] - total[words.starts], words.bounds[1:], 0.0)
+        yield row, words.bounds + np.arange(len(words) + 1), *_with_edges(words), spelled, total
 
 
 def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -217,7 +221,7 @@ def train_words(trusted: DataFrame, spelling: np.ndarray) -> tuple[DataFrame, fl
     def count(half: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for _, _, words, before, _, _ in _spelled_words(batch["text"], sent.value):
+                for words, before in map(_with_edges, word_slices(batch["text"])):
                     keys = _pair_keys(before, words)
                     part = keys.view(np.int64) % parts
                     own = np.flatnonzero(part % halves == half)
@@ -280,7 +284,20 @@ def train_words(trusted: DataFrame, spelling: np.ndarray) -> tuple[DataFrame, fl
     return spark.read.schema(shards.schema).parquet(f"{model}/shards"), float(np.log(rest))
 
 
-def _send_common(model: DataFrame, spelling: np.ndarray) -> tuple[Broadcast, int, int]:
+class _Packed:
+    """Arrays that travel compressed, since each executor keeps what it is sent on disk."""
+
+    def __init__(self, *arrays: np.ndarray):
+        self.arrays = arrays
+
+    def __getstate__(self) -> list[tuple]:
+        return [(a.dtype.str, a.nbytes, pa.compress(a, "zstd", asbytes=True)) for a in self.arrays]
+
+    def __setstate__(self, state: list[tuple]) -> None:
+        self.arrays = tuple(np.frombuffer(pa.decompress(data, size, "zstd"), kind) for kind, size, data in state)
+
+
+def send_common(model: DataFrame, spelling: np.ndarray) -> tuple[Broadcast, int, int]:
     """Sends to all tasks what they score texts with by themselves; returns that, the number of shards and a filter's bytes.
 
     That is ``spelling``, the filters of all shards, and the sorted common n-grams with their gains. The driver
@@ -297,18 +314,18 @@ def _send_common(model: DataFrame, spelling: np.ndarray) -> tuple[Broadcast, int
     common = np.concatenate([*common, [np.iinfo(np.int64).max]])
     order = np.argsort(common, kind="stable")
     return model.sparkSession.sparkContext.broadcast(
-        (spelling, seen, common[order], np.concatenate([*gains, [0.0]])[order])), shards, width
+        _Packed(spelling, seen, common[order], np.concatenate([*gains, [0.0]])[order])), shards, width
 
 
-def surprise(docs: DataFrame, spelling: np.ndarray, model: DataFrame, any_word: float) -> DataFrame:
+def surprise(docs: DataFrame, model: DataFrame, any_word: float, common: tuple[Broadcast, int, int]) -> DataFrame:
     """``docs`` with ``size`` in bytes and ``own``, the mean negative log probability of a byte, for ``text``.
 
     Every row is scored by itself. Null and empty texts have no ``own``. A text's
     distinct n-grams go to the shards that hold their gains. N-grams that the model
     has not seen gain nothing, and a filter holds nearly all of them back. The most
-    common ones are added up on the spot.
+    common ones are added up on the spot. ``common`` is what ``send_common`` returned.
     """
-    sent, shards, width = _send_common(model, spelling)
+    sent, shards, width = common
     slices = docs.count() // (SLICE_TEXTS * shards) + 1
     names = [name for name in docs.columns if name != "text"]
     kinds = StructType([docs.schema[name] for name in names])
@@ -317,7 +334,7 @@ def surprise(docs: DataFrame, spelling: np.ndarray, model: DataFrame, any_word:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = TaskContext.get().partitionId() << 33
-        spelling, seen, common, common_gains = sent.value
+        spelling, seen, common, common_gains = sent.value.arrays
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())
             for at, bounds, words, before, _, total in _spelled_words(batch["text"], spelling):
@@ -416,7 +433,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, k
     spelling = train(training)
     model, any_word = train_words(training, spelling)
     remove_run_dir(docs.sparkSession, folder)
-    scores = stored(surprise(docs, spelling, model, any_word), "surprise")
+    common, folder = send_common(model, spelling), new_run_dir(docs.sparkSession, "surprise")
+    turns = min(docs.count() // TURN_TEXTS + 1, TURNS)
+    turn = F.pmod(F.xxhash64(*names), F.lit(turns))
+    for i in range(turns):
+        scores = stored(surprise(docs.where(turn == i), model, any_word, common), f"scores/turn={i}", folder)
+    common[0].destroy()
+    scores = docs.sparkSession.read.schema(scores.schema).parquet(f"{folder}/scores").drop("turn")
     held_out = scores.join(trusted.where(limits_fold), "doc_id").where("own is not null")
     typical = held_out.agg(F.percentile_approx("own", 0.5)).first()[0]
     steadied = (F.col("own") * F.col("size") + F.lit(typical) * PRIOR_CHARACTERS) / (
