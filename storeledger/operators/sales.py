@@ -48,22 +48,26 @@ def _costed_lines(tables: RetailTables, columns: list[str], where=None) -> DataF
     return lines.join(products_of(tables, "cost_price"), "product_id")
 
 
-def daily_store_sales(tables: RetailTables) -> DataFrame:
+def daily_store_totals(tables: RetailTables) -> DataFrame:
     """Units, revenue and gross profit per sale day and store.
 
     Lines of unknown stores or products are left out; a null sale_dt forms
-    its own day. Ordered by day (nulls last), then store.
+    its own day. The rows are in no order.
     """
     agg = (_costed_lines(tables, ["sale_dt", "store_id"])
            .groupBy("sale_dt", "store_id").agg(*_qty_revenue_profit()))
     return (agg.join(stores_of(tables, "store_name", "city"), "store_id")
             .select("sale_dt", "store_id", "store_name", "city",
-                    "total_qty", "revenue", "gross_profit")
-            .orderBy(F.asc_nulls_last("sale_dt"), "store_id"))
+                    "total_qty", "revenue", "gross_profit"))
 
 
-def monthly_sales(tables: RetailTables) -> DataFrame:
-    """Units, revenue and gross profit per calendar month, store and product.
+def daily_store_sales(tables: RetailTables) -> DataFrame:
+    """``daily_store_totals`` by day (nulls last), then store."""
+    return daily_store_totals(tables).orderBy(F.asc_nulls_last("sale_dt"), "store_id")
+
+
+def monthly_totals(tables: RetailTables) -> DataFrame:
+    """Units, revenue and gross profit per calendar month, store and product, in no order.
 
     month_dt is the first day of the month. This is also the content of the
     stored monthly summary.
@@ -74,9 +78,14 @@ def monthly_sales(tables: RetailTables) -> DataFrame:
             .join(stores_of(tables, "city"), "store_id")
             .select(F.col("sale_dt").alias("month_dt"), "store_id", "city", "product_id",
                     "product_name", "category", F.col("units").cast("bigint").alias("total_qty"),
-                    "revenue", _profit().cast(MONEY).alias("gross_profit"))
-            .orderBy(F.asc_nulls_last("month_dt"), F.asc_nulls_last("city"),
-                     F.asc_nulls_last("product_name"), "store_id", "product_id"))
+                    "revenue", _profit().cast(MONEY).alias("gross_profit")))
+
+
+def monthly_sales(tables: RetailTables) -> DataFrame:
+    """``monthly_totals`` by month, city and product name."""
+    return monthly_totals(tables).orderBy(
+        F.asc_nulls_last("month_dt"), F.asc_nulls_last("city"),
+        F.asc_nulls_last("product_name"), "store_id", "product_id")
 
 
 def store_revenue(tables: RetailTables, store_id: int | None = 1,

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -264,12 +265,13 @@ def _register_table_functions(spark: SparkSession, tables: RetailTables) -> None
 
 # ------------------------------------------------------------ report pack
 
-# Reports published by the report pack, with their default parameters.
+# Reports published by the report pack, with their default parameters. Those with about as
+# many rows as there are lines or counts are stored unsorted; a reader sorts what it shows.
 REPORT_PACK = {
-    "daily_store_sales": sales.daily_store_sales,
+    "daily_store_sales": sales.daily_store_totals,
     "promo_effectiveness": promotions.promo_effectiveness,
-    "low_stock_products": inventory.low_stock_products,
-    "monthly_sales": sales.monthly_sales,
+    "low_stock_products": inventory.low_stock_counts,
+    "monthly_sales": sales.monthly_totals,
     "store_revenue": sales.store_revenue,
     "low_stock_on_date": inventory.low_stock_on_date,
     "store_category_profit": sales.store_category_profit,
@@ -286,20 +288,30 @@ REPORT_PACK = {
 }
 
 
+def sales_in_ranges(tables: RetailTables) -> DataFrame:
+    """Distinct sale lines, each partition with a range of stores and products.
+
+    A large store spreads over several partitions, while all lines of one product
+    in one store are in the same.
+    """
+    dealt = tables.sales.repartitionByRange("store_id", "product_id")
+    return dealt if tables.sales_ids_unique else dealt.distinct()
+
+
 def publish_report_pack(spark: SparkSession, tables: RetailTables, out_dir: str,
                         parallel_reports: int = 4) -> DataFrame:
     """Store every report under ``out_dir/<name>``, replacing the previous run.
 
-    Replayed sale_ids are collapsed once into ``out_dir/_distinct_sales``
-    and every report reads that table, so the collapse shuffle runs once
-    instead of once per report. Reports are written by a few concurrent Spark
-    jobs, which keeps the cluster busy while small reports finish. Returns
+    Sale lines are dealt once into ranges of stores and products, where replayed
+    sale_ids are collapsed, and stay on the executors' disks until all reports are
+    stored. Totals per store and product then move no line again, and those per store
+    or day shrink inside each range first. Reports are written by a few concurrent
+    Spark jobs, which keeps the cluster busy while small reports finish. Returns
     (report_name, rows_written), counted from the stored files.
     """
-    if not tables.sales_ids_unique:
-        staged = os.path.join(out_dir, "_distinct_sales")
-        tables.sales.distinct().write.mode("overwrite").parquet(staged)
-        tables = tables.with_sales(spark.read.schema(S.SALES).parquet(staged), ids_unique=True)
+    lines = sales_in_ranges(tables).persist(StorageLevel.DISK_ONLY)
+    lines.count()  # once, before reports that run at the same time ask for it
+    tables = tables.with_sales(lines, ids_unique=True)
 
     def publish(item):
         name, report = item
@@ -307,8 +319,11 @@ def publish_report_pack(spark: SparkSession, tables: RetailTables, out_dir: str,
         report(tables).write.mode("overwrite").parquet(target)
         return name, spark.read.parquet(target).count()
 
-    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        counts = list(pool.map(publish, REPORT_PACK.items()))
+    try:
+        with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+            counts = list(pool.map(publish, REPORT_PACK.items()))
+    finally:
+        lines.unpersist()
     return spark.createDataFrame(counts, "report_name string, rows_written bigint")
 
 

@@ -250,3 +250,13 @@ def test_batch_in_two_runs_is_stored_whole_or_not_at_all(spark, scratch):
     # All lines once more: nothing is new, so nothing changes.
     assert intake_jobs.append_sales_batches(spark, t, first.unionByName(second), scratch).count() == 0
     assert intake_jobs.read_stored_sales(spark, scratch).count() == base + 2
+
+
+def test_report_pack_moves_no_line_again_for_monthly_sales(spark):
+    t = small(spark)
+    dealt = t.with_sales(wh.sales_in_ranges(t), ids_unique=True)
+    stored = wh.REPORT_PACK["monthly_sales"](dealt)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan
+    assert_same_frames(stored, sales.monthly_sales(t))
