@@ -156,9 +156,11 @@ def refresh_monthly_sales(tables: RetailTables, path: str) -> None:
     """Recompute the stored monthly summary in full, partitioned by month.
 
     The whole folder is replaced, so months that lost all their sales
-    disappear; readers see the previous contents until the next refresh.
+    disappear; readers see the previous contents until the next refresh. Rows
+    have no order within a month: sorting them all would sum the lines twice, once
+    to find the bounds of the sorted ranges.
     """
-    (sales.monthly_sales(tables).write.mode("overwrite")
+    (sales.monthly_totals(tables).write.mode("overwrite")
      .partitionBy("month_dt").parquet(path))
 
 

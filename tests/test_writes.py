@@ -36,6 +36,17 @@ def test_monthly_summary_is_stale_until_refreshed(spark, scratch):
     assert after.filter(F.col("month_dt") >= dt.date(2025, 1, 1)).count() == 0
 
 
+def test_monthly_summary_is_stored_without_sorting_it_whole(spark, scratch, monkeypatch):
+    t = small(spark)
+    wanted = spark_rows(sales.monthly_sales(t))
+    sorts, order_by = [], type(t.sales).orderBy
+    monkeypatch.setattr(type(t.sales), "orderBy", lambda df, *by: sorts.append(by) or order_by(df, *by))
+    wh.refresh_monthly_sales(t, os.path.join(scratch, "monthly"))
+    assert not sorts
+    stored = spark_rows(wh.read_monthly_sales(spark, os.path.join(scratch, "monthly")))
+    assert sorted(map(repr, stored)) == sorted(map(repr, wanted))
+
+
 def test_rejected_batch_leaves_sales_unchanged(spark, scratch):
     t = small(spark)
     intake_jobs.store_base_sales(t.sales, scratch)
