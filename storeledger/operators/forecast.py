@@ -18,7 +18,8 @@ HISTORY_BLOCKS = 3 * YEAR_BLOCKS
 def _units_by_block(tables: RetailTables, cutoff: dt.date) -> DataFrame:
     """Units per store, four-week block before the cutoff (0 is the latest) and weekday."""
     first = cutoff - dt.timedelta(days=BLOCK_DAYS * HISTORY_BLOCKS - 1)
-    lines = sale_lines(tables, ["sale_dt", "store_id", "qty"], F.col("sale_dt").between(first, cutoff))
+    # Dealt by sale_id before copies are looked for, so that no scan task holds its lines in memory.
+    lines = sale_lines(tables, ["sale_dt", "store_id", "qty"], F.col("sale_dt").between(first, cutoff), ["sale_id"])
     block = F.floor(F.date_diff(F.lit(cutoff), "sale_dt") / BLOCK_DAYS).cast("int")
     return (lines.groupBy("store_id", "sale_dt").agg(F.sum("qty").alias("units"))
             .groupBy("store_id", block.alias("block"), F.weekday("sale_dt").alias("weekday"))

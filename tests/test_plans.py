@@ -1,10 +1,12 @@
 """Physical plans: push-down, pruning, no Python evaluation, no fact-sized single task."""
 
+import datetime as dt
 import inspect
 import os
 
 import pytest
 
+from storeledger.operators import forecast
 from storeledger.operators.lines import id_totals
 from storeledger.plans import reports
 from storeledger.plans import warehouse as wh
@@ -75,6 +77,13 @@ def test_lines_of_a_product_in_a_store_move_once(spark):
     assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_forecast_scans_hold_no_lines_in_memory(spark):
+    """Copies are looked for after lines are dealt by sale_id, not in a hash table per scan task."""
+    units = forecast._units_by_block(read_tables(spark, folder()), dt.date(2026, 12, 3))
+    plan = executed_plan(units).split("== Initial Plan ==")[0]
+    assert "HashAggregate(keys=[sale_id" not in plan
+
+
 def test_cube_levels_are_summed_from_stored_ones(spark, scratch, monkeypatch):
     """Rows are not repeated for every pair of levels: each pair reads the next finer one."""
     read, coarser = [], wh.cube.coarser_level
